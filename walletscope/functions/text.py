@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from .numeric import col_, round_half_even
 
-# Any run of white space, the non-breaking space included.
-WHITESPACE_RUN = r"[\s ]+"
+# Any run of white space or Unicode space separators (the non-breaking space included).
+WHITESPACE_RUN = r"[\s\p{Z}]+"
 
 
 def fold_name(c) -> Column:

@@ -233,3 +233,19 @@ def pillar_panel(by_year: DataFrame) -> DataFrame:
         (F.col("spend_tb") + F.col("spend_twc") + F.col("spend_fcb")).alias("total_spend"),
         "partial_window",
     )
+
+
+def approx_country_reach(silver_fx: DataFrame, windows: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of distinct inbound countries per client and fiscal year.
+
+    Same rows and windows as ``gold_cross_border``; the sketch merges in
+    fixed memory per group, so it stays cheap for clients with many countries.
+    """
+    inbound = F.col("direction") == "inbound"
+    daily = silver_fx.groupBy(
+        "entity_name", "date", F.when(inbound, F.col("counterparty_country")).alias("country")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    assigned = assign_fiscal_year(daily, windows)
+    return assigned.groupBy("entity_name", F.col("fiscal_year").alias("year")).agg(
+        F.approx_count_distinct("country", rsd).cast("bigint").alias("approx_n_countries")
+    )
