@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from . import financials, ledgers, profiling, wallet
+from . import financials, ledgers, notes, portfolio, profiling, questions, reports, share_model, wallet
 
 JOBS = {
     # ledgers, silver and gold
@@ -53,4 +53,45 @@ JOBS = {
     "actionable_top": wallet.actionable_top,
     "model_coverage": wallet.model_coverage,
     "detect_anomalies": wallet.detect_anomalies,
+    # learned share model
+    "share_training_set": share_model.share_training_set,
+    "fx_training_set": share_model.fx_training_set,
+    "standardize_features": share_model.standardize_features,
+    "group_holdout_predictions": share_model.group_holdout_predictions,
+    "share_model_holdout": share_model.share_model_holdout,
+    "train_share_models": share_model.train_share_models,
+    "latest_features": share_model.latest_features,
+    "predict_portfolio": share_model.predict_portfolio,
+    "wallet_from_share": share_model.wallet_from_share,
+    "score_scenarios": share_model.score_scenarios,
+    # portfolio views
+    "client_rollup": portfolio.client_rollup,
+    "pillar_rollup": portfolio.pillar_rollup,
+    "top_opportunities": portfolio.top_opportunities,
+    "lead_pillar": portfolio.lead_pillar,
+    "gap_driver": portfolio.gap_driver,
+    "portfolio_kpis": portfolio.portfolio_kpis,
+    "whitespace_matrix": portfolio.whitespace_matrix,
+    "client_profile": portfolio.client_profile,
+    "format_amounts": portfolio.format_amounts,
+    "client_narratives": portfolio.client_narratives,
+    # reports
+    "classify_filenames": reports.classify_filenames,
+    "select_report": reports.select_report,
+    "tag_pages": reports.tag_pages,
+    "expand_context": reports.expand_context,
+    "full_document_fallback": reports.full_document_fallback,
+    "select_report_excerpts": reports.select_report_excerpts,
+    # notes
+    "split_sections": notes.split_sections,
+    "extract_claims": notes.extract_claims,
+    "fact_pool": notes.fact_pool,
+    "verify_entity_claims": notes.verify_entity_claims,
+    "verify_tier_claims": notes.verify_tier_claims,
+    "verify_briefing_notes": notes.verify_briefing_notes,
+    "verify_pool_claims": notes.verify_pool_claims,
+    # questions
+    "link_entities": questions.link_entities,
+    "tag_intents": questions.tag_intents,
+    "answer_question_log": questions.answer_question_log,
 }

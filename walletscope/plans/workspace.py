@@ -16,8 +16,12 @@ from ..operators import calendar as cal
 from ..operators import cleaning as cl
 from ..operators import financials as fin
 from ..operators import flows
+from ..operators import notes as nt
+from ..operators import portfolio as pf
+from ..operators import reports as rp
+from ..operators import share_model as sm
 from ..operators import wallet as wal
-from ..sources import Inputs
+from ..sources import Inputs, save_and_reload
 
 
 class Workspace:
@@ -100,3 +104,71 @@ class Workspace:
     @cached_property
     def anomalies(self) -> DataFrame:
         return an.detect_anomalies(self.model)
+
+    # -- learned share model ----------------------------------------------------------
+    @cached_property
+    def share_rows(self) -> DataFrame:
+        return sm.share_training_set(self.gold_trade, self.gold_transactional, self.panel)
+
+    @cached_property
+    def fx_rows(self) -> DataFrame:
+        return sm.fx_training_set(self.gold_cross_border, self.panel)
+
+    @cached_property
+    def training_rows(self) -> DataFrame:
+        """All targets' training rows, stored once: validation and the refit both read them."""
+        return save_and_reload(sm.training_rows(self.share_rows, self.fx_rows), "share_training_rows")
+
+    @cached_property
+    def holdout_predictions(self) -> DataFrame:
+        return sm.group_holdout_predictions(self.training_rows, self.params.grid)
+
+    @cached_property
+    def holdout_metrics(self) -> DataFrame:
+        return sm.holdout_metrics(self.holdout_predictions)
+
+    @cached_property
+    def models(self) -> DataFrame:
+        """The fitted model table, written and read back."""
+        metrics = save_and_reload(self.holdout_metrics, "share_model_validation")
+        return save_and_reload(sm.fit_share_models(self.training_rows, metrics), "share_models")
+
+    @cached_property
+    def latest_features(self) -> DataFrame:
+        return sm.latest_features(self.gold_trade, self.gold_transactional, self.gold_cross_border)
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """Per client and target predictions, written as the predictions table."""
+        return save_and_reload(sm.score(self.latest_features, self.models), "predictions")
+
+    # -- portfolio views ----------------------------------------------------------------
+    @cached_property
+    def rollup(self) -> DataFrame:
+        return pf.client_rollup(self.predictions)
+
+    @cached_property
+    def pillar_rollup(self) -> DataFrame:
+        return pf.pillar_rollup(self.predictions)
+
+    # -- notes ----------------------------------------------------------------------------
+    @cached_property
+    def sections(self) -> DataFrame:
+        return nt.split_sections(self.inputs.briefing_notes)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return nt.fact_pool(self.model, self.proxies)
+
+    # -- reports --------------------------------------------------------------------------
+    @cached_property
+    def tagged_pages(self) -> DataFrame:
+        return rp.tag_pages(self.inputs.report_pages)
+
+    @cached_property
+    def expanded_pages(self) -> DataFrame:
+        return rp.expand_context(self.inputs.report_pages, self.tagged_pages)
+
+    @cached_property
+    def kept_pages(self) -> DataFrame:
+        return rp.full_document_fallback(self.inputs.report_pages, self.expanded_pages)
