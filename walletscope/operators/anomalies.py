@@ -76,7 +76,7 @@ def scale_mismatch(model: DataFrame, q: float = 0.75) -> DataFrame:
         "entity_name", F.lit("blended").alias("pillar"), F.lit("scale_mismatch_low_reliability").alias("rule"),
         F.concat(
             F.lit("gap R"), _fmt(F.col("total_gap")), F.lit("m at or above the "), F.lit(str(q)),
-            F.lit(" quantile R"), _fmt(F.col("_q")), F.lit("m with currency "), F.coalesce("currency", F.lit("unknown")),
+            F.lit(" quantile R"), _fmt(F.col("_q"), 2), F.lit("m with currency "), F.coalesce("currency", F.lit("unknown")),
         ).alias("detail"),
     )
 
