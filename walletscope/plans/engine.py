@@ -1,8 +1,9 @@
 """The whole engine in order: bronze, silver, gold, pillar spend, wallet model, ranking,
 anomalies and predictions, restartable.
 
-Each step writes its tables to the warehouse. A run log records finished
-steps per run; rerunning with the same run id skips steps already done, so a
+Each step writes its tables to the warehouse (under ``engine/`` in the
+root's folder) and reads the tables earlier steps wrote. A run log records
+finished steps per run; rerunning with the same run id skips steps already done, so a
 failed run resumes at the step that failed.
 """
 
@@ -19,7 +20,8 @@ from ..operators import ingest
 from ..operators import share_model as sm
 from ..operators import wallet as wal
 from ..operators.cleaning import clean_silver
-from ..sources import REQUIRED_LEDGER_FIELDS, SCHEMAS, conform, save_and_reload, table_location, table_path, write_table
+from ..operators import flows
+from ..sources import REQUIRED_LEDGER_FIELDS, SCHEMAS, conform, table_location, table_path, write_table
 from .workspace import Workspace
 
 RUN_LOG = "engine_run_log"
@@ -41,65 +43,76 @@ def _record(spark: SparkSession, run_id: str, step: str, tables: list[str]) -> N
 
 
 def wallet_engine_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Run every engine step over ``root`` in order and return the step log of this run."""
-    run_id = run_id or f"run-{abs(hash(root))}"
+    """Run every engine step over ``root`` in order and return the step log of this run.
+
+    Each step reads the tables the previous steps wrote, so a resumed run
+    continues from stored results.
+    """
+    ws = Workspace(spark, root)
+    run_id = run_id or f"run-{ws.tag}"
     done = _done_steps(spark, run_id)
 
+    def location(name: str) -> str:
+        return ws.location(f"engine/{name}")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        return ws.save(df, f"engine/{name}")
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(location(name))
+
     def bronze():
         for spec in LEDGERS:
             raw = conform(spark.read.parquet(table_path(root, spec.name)), SCHEMAS[spec.name], spec.name)
             accepted, rejected = ingest.split_rejected(raw, REQUIRED_LEDGER_FIELDS[spec.name])
-            write_table(accepted, table_location(spark, f"bronze/{spec.name}"))
-            write_table(rejected.withColumn("ledger", F.lit(spec.name)), table_location(spark, f"quarantine/{spec.name}"))
+            write_table(accepted, location(f"bronze/{spec.name}"))
+            write_table(rejected.withColumn("ledger", F.lit(spec.name)), location(f"quarantine/{spec.name}"))
         return [f"bronze/{s.name}" for s in LEDGERS]
 
-    ws = Workspace(spark, root)
-
     def silver():
         for spec in LEDGERS:
-            bronze_df = spark.read.parquet(table_location(spark, f"bronze/{spec.name}"))
-            save_and_reload(clean_silver(bronze_df), f"silver/{spec.name}")
+            save(clean_silver(stored(f"bronze/{spec.name}")), f"silver/{spec.name}")
         return [f"silver/{s.name}" for s in LEDGERS]
 
     def gold():
-        save_and_reload(ws.gold_transactional, "gold/transactional")
-        save_and_reload(ws.gold_cross_border, "gold/cross_border")
-        save_and_reload(ws.gold_trade, "gold/trade")
+        windows = ws.windows
+        save(flows.gold_transactional(stored("silver/payment_legs"), windows), "gold/transactional")
+        save(flows.gold_cross_border(stored("silver/fx_payments"), windows), "gold/cross_border")
+        save(flows.gold_trade(stored("silver/trade_instruments"), windows), "gold/trade")
         return ["gold/transactional", "gold/cross_border", "gold/trade"]
 
     def pillar_spend():
-        save_and_reload(ws.spend, "pillar_spend_long")
-        save_and_reload(ws.mix, "pillar_spend_wide")
+        bronze_tables = {s.name: stored(f"bronze/{s.name}") for s in LEDGERS}
+        p = ws.params
+        spend = save(flows.pillar_spend(bronze_tables, p.trailing_start, p.trailing_end), "pillar_spend_long")
+        save(flows.pillar_mix(spend), "pillar_spend_wide")
         return ["pillar_spend_long", "pillar_spend_wide"]
 
     def wallet_model():
-        save_and_reload(ws.panel, "financial_panel")
-        mix = spark.read.parquet(table_location(spark, "pillar_spend_wide"))
-        save_and_reload(wal.wallet_model(mix, ws.snapshot, ws.proxies), "wallet_model")
+        save(ws.panel, "financial_panel")
+        model = wal.wallet_model(stored("pillar_spend_wide"), ws.snapshot, ws.proxies, ws.params.base_currency)
+        save(model, "wallet_model")
         return ["financial_panel", "wallet_model"]
 
     def ranking():
-        model = spark.read.parquet(table_location(spark, "wallet_model"))
-        save_and_reload(wal.opportunity_ranking(model), "opportunity_ranking")
+        save(wal.opportunity_ranking(stored("wallet_model")), "opportunity_ranking")
         return ["opportunity_ranking"]
 
     def anomalies():
-        model = spark.read.parquet(table_location(spark, "wallet_model"))
-        found = save_and_reload(an.detect_anomalies(model), "anomalies")
-        save_and_reload(an.anomaly_summary(found), "anomaly_summary")
+        found = save(an.detect_anomalies(stored("wallet_model")), "anomalies")
+        save(an.anomaly_summary(found), "anomaly_summary")
         return ["anomalies", "anomaly_summary"]
 
     def predictions():
-        g = {n: spark.read.parquet(table_location(spark, f"gold/{n}")) for n in ("transactional", "cross_border", "trade")}
-        rows = save_and_reload(sm.training_rows(
+        g = {n: stored(f"gold/{n}") for n in ("transactional", "cross_border", "trade")}
+        rows = save(sm.training_rows(
             sm.share_training_set(g["trade"], g["transactional"], ws.panel),
             sm.fx_training_set(g["cross_border"], ws.panel),
         ), "share_training_rows")
-        metrics = save_and_reload(sm.holdout_metrics(sm.group_holdout_predictions(rows, ws.params.grid)),
-                                  "share_model_validation")
-        models = save_and_reload(sm.fit_share_models(rows, metrics), "share_models")
+        metrics = save(sm.holdout_metrics(sm.group_holdout_predictions(rows, ws.params.grid)), "share_model_validation")
+        models = save(sm.fit_share_models(rows, metrics), "share_models")
         latest = sm.latest_features(g["trade"], g["transactional"], g["cross_border"])
-        save_and_reload(sm.score(latest, models), "predictions")
+        save(sm.score(latest, models), "predictions")
         return ["share_model_validation", "share_models", "predictions"]
 
     steps = [

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import financials as fin
-from ..sources import save_and_reload
 from .workspace import Workspace
 
 
@@ -14,24 +13,24 @@ def financial_panel(spark: SparkSession, root: str) -> DataFrame:
 
     Writes the panel and a copy without source notes.
     """
-    ws = Workspace(spark, root)
-    panel = save_and_reload(ws.panel, "financial_panel")
-    save_and_reload(fin.split_columns(panel)["panel_without_sources"], "financial_panel_ml")
+    ws = Workspace.for_root(spark, root)
+    panel = ws.save(ws.panel, "financial_panel")
+    ws.save(fin.split_columns(panel)["panel_without_sources"], "financial_panel_ml")
     return panel
 
 
 def financial_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Latest-year statement row per client with a vintage flag."""
-    return Workspace(spark, root).snapshot
+    return Workspace.for_root(spark, root).snapshot
 
 
 def split_columns(spark: SparkSession, root: str) -> DataFrame:
     """Working-capital subject table of the panel; also writes income, geography and the panel copy."""
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     parts = fin.split_columns(ws.panel)
     for name in ("income", "geography", "panel_without_sources"):
-        save_and_reload(parts[name], f"financials_{name}")
-    return save_and_reload(parts["working_capital"], "financials_working_capital")
+        ws.save(parts[name], f"financials_{name}")
+    return ws.save(parts["working_capital"], "financials_working_capital")
 
 
 def backfill_panel(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
@@ -40,11 +39,11 @@ def backfill_panel(spark: SparkSession, root: str, year: int = 2025) -> DataFram
     Every client with a snapshot is allow-listed here; pass a narrower
     allow-list to ``operators.financials.backfill_panel`` to restrict it.
     """
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     return fin.backfill_panel(ws.panel, ws.snapshot, ws.snapshot.select("entity_name"), year)
 
 
 def canonicalize_entities(spark: SparkSession, root: str) -> DataFrame:
     """Report folders resolved to canonical client keys and display names."""
-    i = Workspace(spark, root).inputs
+    i = Workspace.for_root(spark, root).inputs
     return fin.canonicalize_entities(i.report_files, i.entity_aliases)

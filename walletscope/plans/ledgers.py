@@ -9,7 +9,7 @@ from ..config import LEDGERS
 from ..operators import cleaning as cl
 from ..operators import flows
 from ..operators import ingest
-from ..sources import REQUIRED_LEDGER_FIELDS, SCHEMAS, conform, save_and_reload, table_location, table_path, write_table
+from ..sources import REQUIRED_LEDGER_FIELDS, SCHEMAS, conform, table_path, write_table
 from .workspace import Workspace
 
 
@@ -20,13 +20,14 @@ def ingest_raw_ledgers(spark: SparkSession, root: str) -> DataFrame:
     Bronze keeps accepted rows exactly as read; reruns overwrite bronze and
     quarantine. Returns one load-count row per ledger.
     """
+    ws = Workspace.for_root(spark, root)
     counts = []
     for spec in LEDGERS:
         raw = conform(spark.read.parquet(table_path(root, spec.name)), SCHEMAS[spec.name], spec.name)
         required = REQUIRED_LEDGER_FIELDS[spec.name]
         accepted, rejected = ingest.split_rejected(raw, required)
-        write_table(accepted, table_location(spark, f"bronze/{spec.name}"))
-        write_table(rejected.withColumn("ledger", F.lit(spec.name)), table_location(spark, f"quarantine/{spec.name}"))
+        write_table(accepted, ws.location(f"bronze/{spec.name}"))
+        write_table(rejected.withColumn("ledger", F.lit(spec.name)), ws.location(f"quarantine/{spec.name}"))
         counts.append(ingest.load_counts(spec.name, raw, required))
     out = counts[0]
     for c in counts[1:]:
@@ -39,10 +40,10 @@ def silver_ledgers(spark: SparkSession, root: str) -> DataFrame:
 
     Writes one silver table per ledger, overwritten on rerun.
     """
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     out = None
     for spec in LEDGERS:
-        stored = save_and_reload(ws.silver[spec.name], f"silver/{spec.name}")
+        stored = ws.save(ws.silver[spec.name], f"silver/{spec.name}")
         if spec.name == "payment_legs":
             out = stored
     return out
@@ -50,12 +51,12 @@ def silver_ledgers(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit of normalising the payment ledger (counts, dropped share, spellings)."""
-    return cl.cleaning_audit(Workspace(spark, root).inputs.payment_legs)
+    return cl.cleaning_audit(Workspace.for_root(spark, root).inputs.payment_legs)
 
 
 def entity_flow_summary(spark: SparkSession, root: str) -> DataFrame:
     """Full-history transactional flow per client."""
-    return flows.entity_flow_summary(Workspace(spark, root).inputs.payment_legs)
+    return flows.entity_flow_summary(Workspace.for_root(spark, root).inputs.payment_legs)
 
 
 def transactional_aggregation(spark: SparkSession, root: str) -> DataFrame:
@@ -63,48 +64,52 @@ def transactional_aggregation(spark: SparkSession, root: str) -> DataFrame:
 
     Writes the cleaning audit, the flow summary and the reconciliation.
     """
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     legs = ws.inputs.payment_legs
-    save_and_reload(cl.cleaning_audit(legs), "transactional_cleaning_audit")
-    summary = save_and_reload(flows.entity_flow_summary(legs), "transactional_flow_summary")
-    return save_and_reload(flows.reconcile_external(summary, ws.snapshot), "transactional_reconciliation")
+    ws.save(cl.cleaning_audit(legs), "transactional_cleaning_audit")
+    summary = ws.save(flows.entity_flow_summary(legs), "transactional_flow_summary")
+    return ws.save(flows.reconcile_external(summary, ws.snapshot), "transactional_reconciliation")
 
 
 def pillar_spend_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Trailing-window flow per client and pillar; written as the long pillar table."""
-    return save_and_reload(Workspace(spark, root).spend, "pillar_spend_long")
+    ws = Workspace.for_root(spark, root)
+    return ws.save(ws.spend, "pillar_spend_long")
 
 
 def pillar_mix_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Wide pillar mix per client; written as the wide pillar table."""
-    return save_and_reload(Workspace(spark, root).mix, "pillar_spend_wide")
+    ws = Workspace.for_root(spark, root)
+    return ws.save(ws.mix, "pillar_spend_wide")
 
 
 def fiscal_windows(spark: SparkSession, root: str) -> DataFrame:
     """Fiscal-year windows per client from statements and the fallback calendar."""
-    return Workspace(spark, root).windows
+    return Workspace.for_root(spark, root).windows
 
 
 def gold_transactional(spark: SparkSession, root: str) -> DataFrame:
     """Collections and supplier payments per client and fiscal year; written as gold."""
-    return save_and_reload(Workspace(spark, root).gold_transactional, "gold/transactional")
+    return Workspace.for_root(spark, root).gold_transactional
 
 
 def gold_cross_border(spark: SparkSession, root: str) -> DataFrame:
     """Cross-border inflows, outflows, inbound count and countries per client-year; written as gold."""
-    return save_and_reload(Workspace(spark, root).gold_cross_border, "gold/cross_border")
+    return Workspace.for_root(spark, root).gold_cross_border
 
 
 def gold_trade(spark: SparkSession, root: str) -> DataFrame:
     """Trade payables and receivables per client-year; written as gold."""
-    return save_and_reload(Workspace(spark, root).gold_trade, "gold/trade")
+    return Workspace.for_root(spark, root).gold_trade
 
 
 def pillar_spend_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Flow per client, clipped fiscal window and pillar; written as the long multi-year table."""
-    return save_and_reload(Workspace(spark, root).spend_by_year, "pillar_spend_multiyear_long")
+    ws = Workspace.for_root(spark, root)
+    return ws.save(ws.spend_by_year, "pillar_spend_multiyear_long")
 
 
 def pillar_panel(spark: SparkSession, root: str) -> DataFrame:
     """Yearly pillar spend pivoted per client and fiscal year; written as the wide multi-year table."""
-    return save_and_reload(Workspace(spark, root).pillar_panel, "pillar_spend_multiyear_wide")
+    ws = Workspace.for_root(spark, root)
+    return ws.save(ws.pillar_panel, "pillar_spend_multiyear_wide")

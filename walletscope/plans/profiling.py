@@ -12,7 +12,7 @@ from .workspace import Workspace
 
 
 def _per_ledger(spark: SparkSession, root: str, fn) -> DataFrame:
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     return pr._union([fn(spec.name, ws.ledgers[spec.name]) for spec in LEDGERS])
 
 
@@ -23,7 +23,7 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_dates(spark: SparkSession, root: str) -> DataFrame:
     """Row count, date range and rows outside the data window per ledger."""
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     p = ws.params
     return pr._union([pr.profile_dates(s.name, ws.ledgers[s.name], p.data_start, p.data_end) for s in LEDGERS])
 
@@ -50,13 +50,13 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_currency(spark: SparkSession, root: str) -> DataFrame:
     """Currency verdict of the payment ledger."""
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     return pr.profile_currency(ws.inputs.payment_legs, ws.params.base_currency)
 
 
 def maturity_overrun(spark: SparkSession, root: str) -> DataFrame:
     """Trade instruments maturing after the data window."""
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     return pr.maturity_overrun(ws.inputs.trade_instruments, ws.params.data_end)
 
 
@@ -67,21 +67,21 @@ def check_one_to_one(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Statement client names matched, missing or extra per ledger."""
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     master = ws.snapshot.select("entity_name")
     return pr._union([pr.entity_coverage(s.name, ws.ledgers[s.name], master) for s in LEDGERS])
 
 
 def near_match_names(spark: SparkSession, root: str) -> DataFrame:
     """Master-name suggestions for extra ledger names differing only in case or spacing."""
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     names = pr._union([ws.ledgers[s.name].select("entity_name") for s in LEDGERS])
     return pr.near_match_names(names, ws.snapshot.select("entity_name"))
 
 
 def cross_dataset_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per client id: presence in all ledgers and agreement of name and sector."""
-    return pr.cross_dataset_consistency(Workspace(spark, root).ledgers)
+    return pr.cross_dataset_consistency(Workspace.for_root(spark, root).ledgers)
 
 
 def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_country_reach(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct inbound countries per client and fiscal year."""
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     return flows.approx_country_reach(ws.silver["fx_payments"], ws.windows)
 
 
@@ -106,7 +106,7 @@ def profile_ledgers(spark: SparkSession, root: str) -> DataFrame:
     Gathers the column, date, duplicate, id-reuse, rule, category, currency,
     one-to-one and coverage profiles; values are rendered as text.
     """
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     parts = []
 
     def add(df: DataFrame, check: str, item_cols, value_cols):

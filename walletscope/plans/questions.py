@@ -15,18 +15,18 @@ def _links(ws: Workspace) -> DataFrame:
 
 def link_entities(spark: SparkSession, root: str) -> DataFrame:
     """The client each analyst question is about."""
-    return _links(Workspace(spark, root))
+    return _links(Workspace.for_root(spark, root))
 
 
 def tag_intents(spark: SparkSession, root: str) -> DataFrame:
     """Intent, client and requested N of every logged question."""
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     return qs.tag_intents(ws.inputs.analyst_questions, _links(ws))
 
 
 def answer_question_log(spark: SparkSession, root: str) -> DataFrame:
     """An answer for every logged question from the portfolio views, or an escalation mark."""
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     tagged = qs.tag_intents(ws.inputs.analyst_questions, _links(ws))
     # Rank only as deep as the deepest "top N" asked for: a bounded top-k, not a full sort.
     deepest = tagged.agg({"top_n": "max"}).first()[0] or qs.DEFAULT_TOP_N

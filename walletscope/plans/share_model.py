@@ -5,57 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import share_model as sm
-from ..sources import save_and_reload
 from .workspace import Workspace
 
 
 def share_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Labelled rows of the four linear share targets."""
-    return Workspace(spark, root).share_rows
+    return Workspace.for_root(spark, root).share_rows
 
 
 def fx_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Labelled rows of the foreign-revenue target in log space."""
-    return Workspace(spark, root).fx_rows
+    return Workspace.for_root(spark, root).fx_rows
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     """Per-target feature means and population deviations over the training rows."""
-    return sm.standardize_features(Workspace(spark, root).training_rows)
+    return sm.standardize_features(Workspace.for_root(spark, root).training_rows)
 
 
 def group_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions per target, setting and training row (leave one client out)."""
-    return Workspace(spark, root).holdout_predictions
+    return Workspace.for_root(spark, root).holdout_predictions
 
 
 def share_model_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Pooled held-out R² and MSE per target and setting, with the chosen setting; written."""
-    return save_and_reload(Workspace(spark, root).holdout_metrics, "share_model_validation")
+    return Workspace.for_root(spark, root).holdout_metrics
 
 
 def train_share_models(spark: SparkSession, root: str) -> DataFrame:
     """One fitted elastic-net share model per target, written as the model table."""
-    return Workspace(spark, root).models
+    return Workspace.for_root(spark, root).models
 
 
 def latest_features(spark: SparkSession, root: str) -> DataFrame:
     """Latest fiscal-year internal features per client and feature group."""
-    return Workspace(spark, root).latest_features
+    return Workspace.for_root(spark, root).latest_features
 
 
 def predict_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """Share, wallet and gap per client and target from the saved models; written."""
-    return Workspace(spark, root).predictions
+    return Workspace.for_root(spark, root).predictions
 
 
 def wallet_from_share(spark: SparkSession, root: str) -> DataFrame:
     """Wallet and gap from each predicted share, defined for positive shares."""
-    return sm.wallet_from_share(Workspace(spark, root).predictions)
+    return sm.wallet_from_share(Workspace.for_root(spark, root).predictions)
 
 
 def score_scenarios(spark: SparkSession, root: str, factor: float = 1.1) -> DataFrame:
     """What-if scoring of every client's latest features scaled by ``factor``."""
-    ws = Workspace(spark, root)
+    ws = Workspace.for_root(spark, root)
     feats = sm.scenario_features(ws.latest_features, ws.gold_cross_border, factor)
     return sm.score(feats, ws.models).select("entity_name", "target", "predicted_share_pct", "wallet_zar_m", "gap_zar_m")

@@ -11,45 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import anomalies as an
 from ..operators import wallet as wal
-from ..sources import save_and_reload
 from .workspace import Workspace
 
 
 def wallet_proxies(spark: SparkSession, root: str) -> DataFrame:
     """Top-down wallet per pillar per client from statement proxies."""
-    return Workspace(spark, root).proxies
+    return Workspace.for_root(spark, root).proxies
 
 
 def wallet_model_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per-client top-down model: flow, wallet, share, gap and flag per pillar, blend, tier."""
-    return save_and_reload(Workspace(spark, root).model, "wallet_model")
+    return Workspace.for_root(spark, root).model
 
 
 def wallet_model_panel(spark: SparkSession, root: str) -> DataFrame:
     """Top-down share and gap per client, fiscal year and pillar; written as the multi-year wallet table."""
-    ws = Workspace(spark, root)
-    return save_and_reload(wal.wallet_panel(ws.pillar_panel, ws.panel, ws.params.base_currency), "wallet_model_multiyear")
+    ws = Workspace.for_root(spark, root)
+    return ws.save(wal.wallet_panel(ws.pillar_panel, ws.panel, ws.params.base_currency), "wallet_model_multiyear")
 
 
 def opportunity_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Clients ranked by total top-down gap; written as the ranking table."""
-    return save_and_reload(Workspace(spark, root).ranking, "opportunity_ranking")
+    ws = Workspace.for_root(spark, root)
+    return ws.save(ws.ranking, "opportunity_ranking")
 
 
 def actionable_top(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The first ``k`` moderate-reliability clients of the ranking."""
-    return wal.actionable_top(Workspace(spark, root).ranking, k)
+    return wal.actionable_top(Workspace.for_root(spark, root).ranking, k)
 
 
 def model_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Clients with a wallet per pillar and clients per tier."""
-    return wal.model_coverage(Workspace(spark, root).model)
+    return wal.model_coverage(Workspace.for_root(spark, root).model)
 
 
 def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Anomaly firings of the top-down model; writes the table and its per-rule summary."""
-    ws = Workspace(spark, root)
-    model = save_and_reload(ws.model, "wallet_model")
-    found = save_and_reload(an.detect_anomalies(model), "anomalies")
-    save_and_reload(an.anomaly_summary(found), "anomaly_summary")
+    ws = Workspace.for_root(spark, root)
+    found = ws.save(ws.anomalies, "anomalies")
+    ws.save(an.anomaly_summary(found), "anomaly_summary")
     return found

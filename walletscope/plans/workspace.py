@@ -1,11 +1,22 @@
 """A workspace: the input tables of one table root and the frames derived from them.
 
 Derived frames are built once per workspace and shared by the jobs that use
-them, so a job that needs, say, the financial panel twice plans it once.
+them. Intermediates that several later steps read (gold tables, the
+top-down model, training rows, the model table, predictions) are written
+once to the warehouse and read back, which cuts their lineage: downstream
+plans start from stored files instead of recomputing ledger passes.
+
+Each table root gets its own folder in the warehouse, so results for
+different inputs never share a table path. ``Workspace.for_root`` reuses
+one workspace per session and root while the input files are unchanged
+(same sizes and modification times), the way downstream jobs of a
+pipeline read the tables upstream jobs published.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +32,57 @@ from ..operators import portfolio as pf
 from ..operators import reports as rp
 from ..operators import share_model as sm
 from ..operators import wallet as wal
-from ..sources import Inputs, save_and_reload
+from ..sources import SCHEMAS, Inputs, save_and_reload, table_location, table_path
+
+
+def input_fingerprint(spark: SparkSession, root: str) -> tuple:
+    """Sizes and modification times of the input tables under ``root``."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    out = []
+    for name in sorted(SCHEMAS):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((name, None))
+            continue
+        summary = fs.getContentSummary(path)
+        out.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
 
 
 class Workspace:
     """Inputs of ``root`` and the derived frames of the wallet engine."""
 
+    _open: dict = {}
+
+    @classmethod
+    def for_root(cls, spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> "Workspace":
+        """The session's workspace for ``root``; a new one when the inputs have changed."""
+        key = (spark.sparkContext.applicationId, os.path.abspath(root), params)
+        stamp = input_fingerprint(spark, root)
+        found = cls._open.get(key)
+        if found is None or found[0] != stamp:
+            found = (stamp, cls(spark, root, params))
+            cls._open[key] = found
+        return found[1]
+
     def __init__(self, spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS):
         self.spark = spark
         self.root = root
         self.params = params
         self.inputs = Inputs(spark, root)
+        digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+        self.tag = f"{os.path.basename(os.path.normpath(root)) or 'root'}-{digest}"
+
+    def location(self, name: str) -> str:
+        """Warehouse path of result table ``name`` for this root."""
+        return table_location(self.spark, f"{self.tag}/{name}")
+
+    def save(self, df: DataFrame, name: str, partition_by: tuple = ()) -> DataFrame:
+        """Write ``df`` as this root's result table ``name`` and return it read back."""
+        return save_and_reload(df, f"{self.tag}/{name}", partition_by)
 
     # -- raw and cleaned ledgers -------------------------------------------------
     @cached_property
@@ -73,15 +124,18 @@ class Workspace:
 
     @cached_property
     def gold_transactional(self) -> DataFrame:
-        return flows.gold_transactional(self.silver["payment_legs"], self.windows)
+        """Gold payment-leg table, written once."""
+        return self.save(flows.gold_transactional(self.silver["payment_legs"], self.windows), "gold/transactional")
 
     @cached_property
     def gold_cross_border(self) -> DataFrame:
-        return flows.gold_cross_border(self.silver["fx_payments"], self.windows)
+        """Gold cross-border table, written once."""
+        return self.save(flows.gold_cross_border(self.silver["fx_payments"], self.windows), "gold/cross_border")
 
     @cached_property
     def gold_trade(self) -> DataFrame:
-        return flows.gold_trade(self.silver["trade_instruments"], self.windows)
+        """Gold trade table, written once."""
+        return self.save(flows.gold_trade(self.silver["trade_instruments"], self.windows), "gold/trade")
 
     @cached_property
     def spend_by_year(self) -> DataFrame:
@@ -95,7 +149,8 @@ class Workspace:
     # -- top-down model --------------------------------------------------------------
     @cached_property
     def model(self) -> DataFrame:
-        return wal.wallet_model(self.mix, self.snapshot, self.proxies, self.params.base_currency)
+        """The top-down wallet model, written once as the wallet model table."""
+        return self.save(wal.wallet_model(self.mix, self.snapshot, self.proxies, self.params.base_currency), "wallet_model")
 
     @cached_property
     def ranking(self) -> DataFrame:
@@ -117,7 +172,7 @@ class Workspace:
     @cached_property
     def training_rows(self) -> DataFrame:
         """All targets' training rows, stored once: validation and the refit both read them."""
-        return save_and_reload(sm.training_rows(self.share_rows, self.fx_rows), "share_training_rows")
+        return self.save(sm.training_rows(self.share_rows, self.fx_rows), "share_training_rows")
 
     @cached_property
     def holdout_predictions(self) -> DataFrame:
@@ -125,13 +180,13 @@ class Workspace:
 
     @cached_property
     def holdout_metrics(self) -> DataFrame:
-        return sm.holdout_metrics(self.holdout_predictions)
+        """Validation metrics per target and setting, written as the validation table."""
+        return self.save(sm.holdout_metrics(self.holdout_predictions), "share_model_validation")
 
     @cached_property
     def models(self) -> DataFrame:
         """The fitted model table, written and read back."""
-        metrics = save_and_reload(self.holdout_metrics, "share_model_validation")
-        return save_and_reload(sm.fit_share_models(self.training_rows, metrics), "share_models")
+        return self.save(sm.fit_share_models(self.training_rows, self.holdout_metrics), "share_models")
 
     @cached_property
     def latest_features(self) -> DataFrame:
@@ -140,7 +195,7 @@ class Workspace:
     @cached_property
     def predictions(self) -> DataFrame:
         """Per client and target predictions, written as the predictions table."""
-        return save_and_reload(sm.score(self.latest_features, self.models), "predictions")
+        return self.save(sm.score(self.latest_features, self.models), "predictions")
 
     # -- portfolio views ----------------------------------------------------------------
     @cached_property
