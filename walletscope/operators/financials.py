@@ -167,3 +167,29 @@ def backfill_panel(panel: DataFrame, snapshot: DataFrame, allowed: DataFrame, ye
         F.lit(True).alias("backfilled"),
     )
     return panel.withColumn("backfilled", F.lit(False)).unionByName(added, allowMissingColumns=True)
+
+
+def assemble_financials(panel: DataFrame, audit: DataFrame) -> DataFrame:
+    """Statement panel rows enriched with the report chosen for the client and year.
+
+    ``audit`` is the report-selection audit (one row per folder and target
+    year, with the folder's canonical key and the chosen file). Several
+    folders can resolve to one client; the first folder by name is used.
+    Panel columns win name clashes; ``content_year`` is the year detected
+    in the chosen file's name.
+    """
+    picked = (
+        audit.filter(F.col("canonical").isNotNull())
+        .groupBy("canonical", "target_year")
+        .agg(F.min(F.struct(
+            "folder", "doc_id", "file_name", "method", "year_detected", "has_text", "narrowed", "full_dump",
+        )).alias("_a"))
+        .select(
+            "canonical", F.col("target_year").alias("fiscal_year"),
+            F.col("_a.folder").alias("report_folder"), F.col("_a.doc_id").alias("report_doc_id"),
+            F.col("_a.file_name").alias("report_file"), F.col("_a.method").alias("selection_method"),
+            F.col("_a.year_detected").alias("content_year"), F.col("_a.has_text").alias("report_has_text"),
+            F.col("_a.narrowed").alias("report_pages_narrowed"), F.col("_a.full_dump").alias("report_full_dump"),
+        )
+    )
+    return panel.join(picked, ["canonical", "fiscal_year"], "left")

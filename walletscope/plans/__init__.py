@@ -82,6 +82,7 @@ JOBS = {
     "expand_context": reports.expand_context,
     "full_document_fallback": reports.full_document_fallback,
     "select_report_excerpts": reports.select_report_excerpts,
+    "assemble_financials": reports.assemble_financials,
     # notes
     "split_sections": notes.split_sections,
     "extract_claims": notes.extract_claims,

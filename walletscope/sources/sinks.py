@@ -57,7 +57,12 @@ def write_table(
     """Write ``df`` as a table; reruns overwrite by default."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # Keep values exactly: no trimming of padded names or references.
+        writer = (
+            writer.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
