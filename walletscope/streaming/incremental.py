@@ -2,12 +2,12 @@
 
 The table folder holds two partitioned tables:
 
-* ``silver/batch=<n>/load_date=<d>``: the rows first seen in batch ``n``,
+* ``silver/batch=<n>/load_month=<m>``: the rows first seen in batch ``n``,
 * ``gold/batch=<n>``: the whole gold table as of batch ``n``.
 
 Applying batch ``n`` reads only batches before ``n``: new rows are those
 not seen before (an anti-join on every column, restricted to the load
-dates present in the batch, since an exact repeat shares its load time);
+months present in the batch, since an exact repeat shares its load time);
 their per-key contributions are added to gold as of the previous batch and
 the result is written as batch ``n``. Re-applying a batch, or replaying it
 after a crash, rewrites the same partitions with the same content.
@@ -51,20 +51,20 @@ def apply_batch(spark: SparkSession, table_dir: str, batch: int, legs: DataFrame
     """Merge payment legs ``legs`` as batch number ``batch`` (idempotent)."""
     checkpoint_dir(spark)
     cols = legs.columns
-    rows = legs.dropDuplicates().withColumn("load_date", F.to_date("loaded_at"))
+    rows = legs.dropDuplicates().withColumn("load_month", F.trunc("loaded_at", "month"))
     silver_path = os.path.join(table_dir, "silver")
     gold_path = os.path.join(table_dir, "gold")
 
     seen = _before(spark, silver_path, batch)
     if seen is not None:
-        dates = rows.select("load_date").distinct()
-        seen = seen.join(dates, "load_date", "left_semi").drop("batch")
-        cond = [rows[c].eqNullSafe(seen[c]) for c in cols + ["load_date"]]
+        months = rows.select("load_month").distinct()
+        seen = seen.join(months, "load_month", "left_semi").drop("batch")
+        cond = [rows[c].eqNullSafe(seen[c]) for c in cols + ["load_month"]]
         rows = rows.join(seen, cond, "left_anti")
     new = rows.checkpoint(eager=True)
-    new.write.mode("overwrite").partitionBy("load_date").parquet(os.path.join(silver_path, f"batch={batch}"))
+    new.write.mode("overwrite").partitionBy("load_month").parquet(os.path.join(silver_path, f"batch={batch}"))
 
-    contrib = flows.gold_transactional(new.drop("load_date"), windows)
+    contrib = flows.gold_transactional(new.drop("load_month"), windows)
     prev = _before(spark, gold_path, batch)
     if prev is None:
         merged = contrib
