@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, used to test them against an independent engine.
+"""SQL oracles for the jobs, used to test them against an independent engine.
 
 Each ``<job>.sql`` file in this package states a job's result in plain SQL
 over the input tables, registered as views under their table names. A file
@@ -21,7 +21,7 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have an SQL oracle."""
     return sorted(f[:-4] for f in os.listdir(HERE) if f.endswith(".sql"))
 
 
@@ -36,7 +36,7 @@ def _body(text: str) -> str:
     return _REQUIRES.sub("", text).strip().rstrip(";")
 
 
-def reference_sql(name: str) -> str:
+def oracle_query(name: str) -> str:
     """Standalone SQL for job ``name`` with its dependencies inlined as CTEs."""
     order: list[str] = []
     seen: set[str] = set()
