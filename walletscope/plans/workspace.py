@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,17 +57,19 @@ class Workspace:
     """Inputs of ``root`` and the derived frames of the wallet engine."""
 
     _open: dict = {}
+    _open_lock = threading.Lock()
 
     @classmethod
     def for_root(cls, spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> "Workspace":
         """The session's workspace for ``root``; a new one when the inputs have changed."""
         key = (spark.sparkContext.applicationId, os.path.abspath(root), params)
         stamp = input_fingerprint(spark, root)
-        found = cls._open.get(key)
-        if found is None or found[0] != stamp:
-            found = (stamp, cls(spark, root, params))
-            cls._open[key] = found
-        return found[1]
+        with cls._open_lock:
+            found = cls._open.get(key)
+            if found is None or found[0] != stamp:
+                found = (stamp, cls(spark, root, params))
+                cls._open[key] = found
+            return found[1]
 
     def __init__(self, spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS):
         self.spark = spark
@@ -75,14 +78,24 @@ class Workspace:
         self.inputs = Inputs(spark, root)
         digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
         self.tag = f"{os.path.basename(os.path.normpath(root)) or 'root'}-{digest}"
+        self._saved: dict[str, DataFrame] = {}
+        self._save_lock = threading.RLock()
 
     def location(self, name: str) -> str:
         """Warehouse path of result table ``name`` for this root."""
         return table_location(self.spark, f"{self.tag}/{name}")
 
     def save(self, df: DataFrame, name: str, partition_by: tuple = ()) -> DataFrame:
-        """Write ``df`` as this root's result table ``name`` and return it read back."""
-        return save_and_reload(df, f"{self.tag}/{name}", partition_by)
+        """Write ``df`` as this root's result table ``name`` and return it read back.
+
+        A table is written once per workspace: the inputs are unchanged for
+        the workspace's life, so a second request returns the stored table
+        rather than overwriting files another job may be reading.
+        """
+        with self._save_lock:
+            if name not in self._saved:
+                self._saved[name] = save_and_reload(df, f"{self.tag}/{name}", partition_by)
+            return self._saved[name]
 
     # -- raw and cleaned ledgers -------------------------------------------------
     @cached_property
