@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from walletscope.operators import anomalies as an
 from walletscope.operators import calendar as cal
@@ -15,7 +14,7 @@ from walletscope.operators import reports as rp
 from walletscope.operators import share_model as sm
 from walletscope.operators import wallet as wal
 from walletscope.functions import close
-from walletscope.sources.schemas import PAYMENT_LEGS
+from walletscope.sources.schemas import FX_PAYMENTS, PAYMENT_LEGS, TRADE_INSTRUMENTS
 
 D = dt.date
 TS = dt.datetime(2025, 1, 1, 12, 0)
@@ -81,8 +80,6 @@ def test_empty_window_and_payroll_only_year(spark):
     pl = legs_df(spark, [leg(date=D(2024, 1, 5), leg_type="payroll", direction="outbound")])
     gold = flows.gold_transactional(pl, w).collect()
     assert [(r.year, r.collections, r.supplier_payments) for r in gold] == [(2024, 0.0, 0.0)]
-    empty = spark.createDataFrame([], pl.schema)
-    from walletscope.sources.schemas import FX_PAYMENTS, TRADE_INSTRUMENTS
     ledgers = {
         "payment_legs": pl,
         "fx_payments": spark.createDataFrame([], FX_PAYMENTS),
@@ -92,7 +89,6 @@ def test_empty_window_and_payroll_only_year(spark):
     assert len(by_year) == 6
     y2025 = [r for r in by_year if r.fiscal_year == 2025]
     assert all(r.internal_spend_zar == 0.0 and r.transaction_count == 0 for r in y2025)
-    assert empty.count() == 0
 
 
 def snapshot_df(spark, rows):
@@ -259,11 +255,9 @@ def test_pillar_spend_uses_signed_sums_over_all_statuses(spark):
     pl = legs_df(spark, [leg(date=D(2025, 8, 1), amount=100.0), leg(tid="T2", date=D(2025, 8, 2), amount=-30.0,
                                                                     direction="outbound"),
                          leg(tid="T3", date=D(2024, 8, 2), amount=1000.0)])
-    from walletscope.sources.schemas import FX_PAYMENTS, TRADE_INSTRUMENTS
     ledgers = {"payment_legs": pl, "fx_payments": spark.createDataFrame([], FX_PAYMENTS),
                "trade_instruments": spark.createDataFrame([], TRADE_INSTRUMENTS)}
     r = flows.pillar_spend(ledgers).collect()
     assert [(x.pillar_key, x.internal_spend_zar, x.transaction_count) for x in r] == [("transactional_banking", 70.0, 2)]
     mix = flows.pillar_mix(flows.pillar_spend(ledgers)).collect()[0]
     assert mix.frac_tb == 1.0 and mix.frac_twc == 0.0 and mix.count_fcb == 0
-    assert F is not None
