@@ -1,11 +1,13 @@
 """Structured Streaming jobs over arriving ledger rows.
 
 All three jobs deduplicate exact repeats across the whole stream. An exact
-repeat carries the same ``loaded_at`` as its first copy, and rows arrive in
-``loaded_at`` order, so deduplication keyed on the whole row with a
+repeat carries the same ``loaded_at`` as its first copy, so when rows arrive
+in ``loaded_at`` order, deduplication keyed on the whole row with a
 watermark on ``loaded_at`` is exact while its state stays bounded to the
-watermark delay. Progress and state live in each query's checkpoint, so a
-stopped query resumes where it left off without losing or repeating rows.
+watermark delay (the default). ``delay=None`` keeps every distinct row in
+state instead, exact for any arrival order. Progress and state live in each
+query's checkpoint, so a stopped query resumes where it left off without
+losing or repeating rows.
 """
 
 from __future__ import annotations
@@ -22,18 +24,27 @@ from .keyed_table import batch_writer
 DEDUP_DELAY = "1 day"
 
 
-def dedup_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop exact repeat rows across the stream (every column compared, NULLs equal)."""
+def dedup_stream(stream: DataFrame, delay: str | None = DEDUP_DELAY) -> DataFrame:
+    """Drop exact repeat rows across the stream (every column compared, NULLs equal).
+
+    With a ``delay`` the state keeps only rows loaded within the delay of the
+    stream's latest ``loaded_at``, which is exact for arrival in load order.
+    With ``delay=None`` every distinct row stays in state: exact for any
+    arrival order, at the cost of state that grows with distinct rows (use
+    the RocksDB state store for that).
+    """
+    if delay is None:
+        return stream.dropDuplicates(stream.columns)
     return stream.withWatermark("loaded_at", delay).dropDuplicates(stream.columns)
 
 
-def silver_legs(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def silver_legs(stream: DataFrame, delay: str | None = DEDUP_DELAY) -> DataFrame:
     """Streaming bronze-to-silver for payment legs: dedup, drop memo, upper-case currency."""
     return dedup_stream(stream, delay).drop("memo").withColumn("currency", F.upper("currency"))
 
 
 def start_silver_legs(stream: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None,
-                      delay: str = DEDUP_DELAY) -> StreamingQuery:
+                      delay: str | None = DEDUP_DELAY) -> StreamingQuery:
     """Append silver payment legs to a Parquet table; exactly once through the checkpoint."""
     writer = (
         silver_legs(stream, delay).writeStream.format("parquet")
@@ -42,7 +53,7 @@ def start_silver_legs(stream: DataFrame, sink_dir: str, checkpoint_dir: str, tri
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _pillar_rows(streams: dict[str, DataFrame], delay: str, upper_currency: bool) -> DataFrame:
+def _pillar_rows(streams: dict[str, DataFrame], delay: str | None, upper_currency: bool) -> DataFrame:
     parts = []
     for p in PILLARS:
         s = streams[p.ledger]
@@ -71,7 +82,7 @@ DAILY_VALUES = ["flow", "rows"]
 
 def start_daily_pillar_flows(streams: dict[str, DataFrame], result_dir: str, late_dir: str, checkpoint_dir: str,
                              trigger: dict | None = None, grace_days: int = 7,
-                             delay: str = DEDUP_DELAY) -> list[StreamingQuery]:
+                             delay: str | None = DEDUP_DELAY) -> list[StreamingQuery]:
     """Daily flow per client, pillar and transaction date from on-time rows; late rows diverted.
 
     Two queries share the deduplicated input: on-time rows feed a keyed
@@ -101,7 +112,7 @@ SNAPSHOT_VALUES = ["pillar", "internal_spend_zar", "transaction_count"]
 
 def start_pillar_spend_snapshot(streams: dict[str, DataFrame], result_dir: str, checkpoint_dir: str,
                                 start: dt.date = TRAILING_START, end: dt.date = TRAILING_END,
-                                trigger: dict | None = None, delay: str = DEDUP_DELAY) -> StreamingQuery:
+                                trigger: dict | None = None, delay: str | None = DEDUP_DELAY) -> StreamingQuery:
     """Trailing-window pillar spend kept current as rows arrive; late rows still count."""
     rows = _pillar_rows(streams, delay, upper_currency=True)
     inside = rows.filter(F.col("date").between(F.lit(start), F.lit(end)))
