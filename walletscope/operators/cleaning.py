@@ -57,28 +57,22 @@ def trailing_window(df: DataFrame, start: dt.date, end: dt.date, date_col: str =
 def cleaning_audit(payment_legs: DataFrame, base_currency: str = "ZAR") -> DataFrame:
     """Audit of ``normalize_ledger`` on the payment ledger, as one row.
 
-    One shuffle: rows are grouped by their normalised form while the raw
-    currency spellings of each group are kept, then a global aggregate
-    derives raw and clean counts and both spelling lists.
+    Two global aggregates, one over the raw rows and one over the normalised
+    rows; the spelling sets they collect are bounded by the number of
+    distinct currency spellings, not by rows. Their one-row results are
+    joined to form the audit row.
     """
-    cols = payment_legs.columns
-    norm = payment_legs.select(
-        *[F.upper("currency").alias("currency") if c == "currency" else F.col(c) for c in cols],
-        F.col("currency").alias("_raw_currency"),
-    )
-    groups = norm.groupBy(*cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.collect_set("_raw_currency").alias("_raw_spellings"),
-    )
-    return groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw_rows"),
+    raw = payment_legs.agg(
+        F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
+        F.array_sort(F.collect_set("currency")).alias("spellings_before"),
+    ).withColumn("_k", F.lit(1))
+    clean = normalize_ledger(payment_legs).agg(
         F.count(F.lit(1)).cast("bigint").alias("clean_rows"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_raw_spellings")))).alias("spellings_before"),
         F.array_sort(F.collect_set("currency")).alias("spellings_after"),
-        F.count_if(F.col("currency").isNull() | (F.col("currency") != base_currency))
-        .cast("bigint")
-        .alias("non_base_rows"),
-    ).select(
+        F.count_if(F.col("currency").isNull() | (F.col("currency") != base_currency)).cast("bigint").alias("non_base_rows"),
+    ).withColumn("_k", F.lit(1))
+    j = raw.join(F.broadcast(clean), "_k")
+    return j.select(
         "raw_rows",
         "clean_rows",
         (F.col("raw_rows") - F.col("clean_rows")).alias("dropped_rows"),
