@@ -19,7 +19,8 @@ from ..config import (
 from ..functions import fold_name, round_half_even
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union of frames with the same columns, matched by name."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -246,7 +247,7 @@ def near_match_names(ledger_names: DataFrame, master: DataFrame) -> DataFrame:
 def cross_dataset_consistency(ledgers: dict[str, DataFrame]) -> DataFrame:
     """Per client id: ledgers it is missing from, else whether its (name, sector) sets differ."""
     names = list(ledgers)
-    pairs = _union([
+    pairs = union_all([
         df.select(F.lit(n).alias("ledger"), "entity_id", "entity_name", "sector")
         .filter(F.col("entity_id").isNotNull())
         .distinct()

@@ -13,7 +13,7 @@ from .workspace import Workspace
 
 def _per_ledger(spark: SparkSession, root: str, fn) -> DataFrame:
     ws = Workspace.for_root(spark, root)
-    return pr._union([fn(spec.name, ws.ledgers[spec.name]) for spec in LEDGERS])
+    return pr.union_all([fn(spec.name, ws.ledgers[spec.name]) for spec in LEDGERS])
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +25,7 @@ def profile_dates(spark: SparkSession, root: str) -> DataFrame:
     """Row count, date range and rows outside the data window per ledger."""
     ws = Workspace.for_root(spark, root)
     p = ws.params
-    return pr._union([pr.profile_dates(s.name, ws.ledgers[s.name], p.data_start, p.data_end) for s in LEDGERS])
+    return pr.union_all([pr.profile_dates(s.name, ws.ledgers[s.name], p.data_start, p.data_end) for s in LEDGERS])
 
 
 def profile_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -69,13 +69,13 @@ def entity_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Statement client names matched, missing or extra per ledger."""
     ws = Workspace.for_root(spark, root)
     master = ws.snapshot.select("entity_name")
-    return pr._union([pr.entity_coverage(s.name, ws.ledgers[s.name], master) for s in LEDGERS])
+    return pr.union_all([pr.entity_coverage(s.name, ws.ledgers[s.name], master) for s in LEDGERS])
 
 
 def near_match_names(spark: SparkSession, root: str) -> DataFrame:
     """Master-name suggestions for extra ledger names differing only in case or spacing."""
     ws = Workspace.for_root(spark, root)
-    names = pr._union([ws.ledgers[s.name].select("entity_name") for s in LEDGERS])
+    names = pr.union_all([ws.ledgers[s.name].select("entity_name") for s in LEDGERS])
     return pr.near_match_names(names, ws.snapshot.select("entity_name"))
 
 
@@ -130,4 +130,4 @@ def profile_ledgers(spark: SparkSession, root: str) -> DataFrame:
     add(check_one_to_one(spark, root), "one_to_one", [], ["ids_with_many_names", "names_with_many_ids", "one_to_one"])
     cov = entity_coverage(spark, root).groupBy("ledger", "status").agg(F.count(F.lit(1)).alias("clients"))
     add(cov, "coverage", ["status"], ["clients"])
-    return pr._union(parts)
+    return pr.union_all(parts)
