@@ -49,3 +49,17 @@ def test_results_survive_repartitioning(ws):
         assert (x.entity_name, x.year) == (y.entity_name, y.year)
         assert x.collections == pytest.approx(y.collections, rel=1e-12)
         assert x.supplier_payments == pytest.approx(y.supplier_payments, rel=1e-12)
+
+
+def test_distributed_numbering_matches_sort(spark):
+    import random
+
+    from walletscope.operators.wallet import number_in_order
+
+    rng = random.Random(5)
+    rows = [(f"c{i:04d}", rng.choice([None, rng.randint(-50, 50) * 1.5]), f"e{rng.randint(0, 9)}") for i in range(500)]
+    df = spark.createDataFrame(rows, "entity_id string, total_gap double, entity_name string")
+    order = [F.col("total_gap").desc_nulls_last(), F.col("entity_name").asc(), F.col("entity_id").asc()]
+    got = [(r.rank, r.entity_id) for r in number_in_order(df, order, partitions=7).orderBy("rank").collect()]
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[2], r[0]))
+    assert got == [(i + 1, r[0]) for i, r in enumerate(want)]

@@ -156,18 +156,30 @@ def wallet_panel(pillar_panel: DataFrame, panel: DataFrame, base_currency: str =
     )
 
 
-def opportunity_ranking(model: DataFrame) -> DataFrame:
-    """Rank clients 1..n by total gap, largest first, unknown gaps last.
+def number_in_order(df: DataFrame, order, name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n in a total ``order`` without funnelling them through one task.
 
-    A global order over client rows: one partition, which is fine at client
-    grain; callers that only need the top use ``actionable_top``.
+    Rows are range-partitioned on the order (partition ids follow the
+    ranges), numbered within each partition, and shifted by the row counts of
+    the partitions before them; only the per-partition counts, one row per
+    partition, are gathered and broadcast.
     """
-    w = Window.orderBy(
-        F.col("total_gap").desc_nulls_last(), F.col("entity_name").asc_nulls_last(), F.col("entity_id").asc_nulls_last()
-    )
-    return model.select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        "entity_id", "entity_name", "sector", "data_vintage_flag", "tier",
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    out = numbered.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("int")).drop("_pid", "_rn", "_off")
+
+
+def opportunity_ranking(model: DataFrame) -> DataFrame:
+    """Rank clients 1..n by total gap, largest first, unknown gaps last (ties by name, then id)."""
+    order = [F.col("total_gap").desc_nulls_last(), F.col("entity_name").asc_nulls_last(), F.col("entity_id").asc_nulls_last()]
+    ranked = number_in_order(model, order)
+    return ranked.select(
+        "rank", "entity_id", "entity_name", "sector", "data_vintage_flag", "tier",
         "total_internal", "total_wallet", "blended_share_pct", "total_gap",
     )
 
