@@ -261,3 +261,13 @@ def test_pillar_spend_uses_signed_sums_over_all_statuses(spark):
     assert [(x.pillar_key, x.internal_spend_zar, x.transaction_count) for x in r] == [("transactional_banking", 70.0, 2)]
     mix = flows.pillar_mix(flows.pillar_spend(ledgers)).collect()[0]
     assert mix.frac_tb == 1.0 and mix.frac_twc == 0.0 and mix.count_fcb == 0
+
+
+def test_rand_amount_formatting(spark):
+    from walletscope.functions import format_rand
+
+    values = [None, 0.0, -5.0, 381.84, 999.94, 1000.0, 3456.0, -2500.0, 999999.0, 1_000_000.0, 8_830_000.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(format_rand("v")).collect()]
+    assert got == ["n/a", "R0.0m", "R-5.0m", "R381.8m", "R999.9m", "R1.0bn", "R3.5bn", "R-2.5bn", "R1000.0bn",
+                   "R1.00 trillion", "R8.83 trillion"]
