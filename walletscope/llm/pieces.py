@@ -42,7 +42,7 @@ LONGEST_UNIT = 64
 #: Bytes of text that are segmented at once.
 CHUNK = 1 << 20
 #: Bytes of word lattices that are kept for later texts.
-KEPT = 1 << 22
+KEPT = 1 << 21
 #: Keeps products over long words within the range of floats: each byte counts that much.
 PER_BYTE = 40.0
 #: Probability of a byte piece; so small that they are drawn only where no other piece fits.

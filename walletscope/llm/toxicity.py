@@ -155,18 +155,16 @@ def insult_terms(texts: DataFrame, min_support: int = 3) -> set[str]:
     words that only occur beside an insult gather no votes.
     """
 
-    @F.pandas_udf("array<string>")
-    def terms(column: pd.Series) -> pd.Series:
-        rows = []
-        for text in column:
-            words = WORD.findall((text or "").lower())
-            pairs = set(zip(words, ["", *words]))
-            rows.append([f"{w} {before}" for w, before in pairs] + [f"{w[:STEM]}* {before}" for w, before in pairs if len(w) > STEM])
-        return pd.Series(rows)
+    def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for n, toxic, text in batch.itertuples(index=False):
+                words = WORD.findall((text or "").lower())
+                pairs = set(zip(words, ["", *words]))
+                pairs |= {(w[:STEM] + "*", before) for w, before in pairs if len(w) > STEM}
+                yield pd.DataFrame(list(pairs), columns=["term", "before"]).assign(n=n, toxic=toxic)
 
     numbered = stored(texts.distinct().select(F.monotonically_increasing_id().alias("n"), "toxic", "text"), "numbered-texts")
-    pair = F.split("pair", " ")
-    used = stored(numbered.select("n", "toxic", F.explode(terms("text")).alias("pair")).select("n", "toxic", pair[0].alias("term"), pair[1].alias("before")), "labelled-terms")
+    used = stored(numbered.mapInPandas(terms, "term string, before string, n long, toxic boolean"), "labelled-terms")
     counts = {bool(r["toxic"]): r["count"] for r in numbered.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return set()
@@ -198,7 +196,7 @@ def fit_weights(marks: np.ndarray, toxic: np.ndarray, ridge: float = 0.3) -> lis
     return w.tolist()
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Grammar:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> Grammar:
     """Learn a grammar from documents with a label (``doc_id``, ``toxic`` 0 or 1)."""
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
