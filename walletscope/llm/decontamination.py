@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import free_name, table
+from .storage import free_name, long_text_batches, table
 
 #: Window sizes in words; an item uses the largest that fits into it, several times if it is longer.
 WINDOWS = (8, 12, 24)
@@ -224,6 +224,7 @@ def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 def leak_columns(text: Column, benchmark: DataFrame, max_edits: float = 0.2, min_words: int = 8) -> list[Column]:
     """One column per pass over the benchmark: the items found in ``text``."""
+    long_text_batches()
 
     def column(items: list[tuple[int, str]]) -> Column:
         @F.pandas_udf("array<struct<item_id:bigint,edits:int,near_word:bigint>>")

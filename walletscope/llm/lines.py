@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from .storage import free_name, stored, table
+from .storage import free_name, long_text_batches, stored, table
 
 SPACES = b" \t\n\v\f\r"
 SLOTS = 4
@@ -117,6 +117,7 @@ def _words(keys: list[bytes]) -> np.ndarray:
 
 def line_references(docs: DataFrame, min_chars: int) -> DataFrame:
     """``key`` and ``doc_id`` of every long line, once per document."""
+    long_text_batches()
 
     @F.pandas_udf("array<binary>")
     def keys(texts: pd.Series) -> pd.Series:

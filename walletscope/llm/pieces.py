@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import table
+from .storage import long_text_batches, table
 
 SPACE_MARK = "▁"
 UNITS = re.compile(rb" *[^ ]+| +")
@@ -42,7 +42,7 @@ LONGEST_UNIT = 64
 #: Bytes of text that are segmented at once.
 CHUNK = 1 << 20
 #: Bytes of word lattices that are kept for later texts.
-KEPT = 1 << 21
+KEPT = 1 << 20
 #: Keeps products over long words within the range of floats: each byte counts that much.
 PER_BYTE = 40.0
 #: Probability of a byte piece; so small that they are drawn only where no other piece fits.
@@ -262,6 +262,7 @@ class PieceSampler:
 
 def encode(text: Column, key: Column, vocabulary: list[bytes], flatness: float = 1.0, seed: int = 0) -> Column:
     """Piece ids of a sampled segmentation of each text."""
+    long_text_batches()
 
     @F.pandas_udf("array<int>")
     def pieces(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

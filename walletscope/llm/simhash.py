@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .storage import free_name, stored, table
+from .storage import free_name, long_text_batches, stored, table
 
 BITS = 64
 SEED = 42
@@ -58,6 +58,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def fingerprint_column(text: Column, shingle: int) -> Column:
     """Fingerprints as signed 64-bit integers."""
+    long_text_batches()
 
     @F.pandas_udf("long")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -36,3 +36,13 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base = f"_{base}"
     return base
+
+
+def long_text_batches() -> None:
+    """Hand whole texts to Python in batches of fewer rows than numbers, to bound the workers' memory.
+
+    A session that has set another size than Spark's own keeps it.
+    """
+    spark, name = SparkSession.active(), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, "1000")

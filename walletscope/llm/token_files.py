@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import new_folder, table
+from .storage import long_text_batches, new_folder, table
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
@@ -106,6 +106,7 @@ def unpack(block: bytes) -> np.ndarray:
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """Write ``docs`` (``doc_id``, ``text``) as token files into a new folder ``path``."""
+    long_text_batches()
 
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part = UnitEncoder(tokenizer_json), TaskContext.get().partitionId()

@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import free_name, stored, table
+from .storage import free_name, long_text_batches, stored, table
 
 # Words that steer the grammar, in English, French, German and Spanish.
 ADDRESS = "you your you're yours u tu toi vous votre du dich dein sie ihr tú usted ustedes vosotros".split()
@@ -198,6 +198,7 @@ def fit_weights(marks: np.ndarray, toxic: np.ndarray, ridge: float = 0.3) -> lis
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> Grammar:
     """Learn a grammar from documents with a label (``doc_id``, ``toxic`` 0 or 1)."""
+    long_text_batches()
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
