@@ -112,15 +112,14 @@ def detect_anomalies(model: DataFrame, q: float = 0.75, z: float = 1.5) -> DataF
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*OUTPUT)
+    # A client with several model rows, such as two sector spellings, still fires once.
+    return out.groupBy("entity_name", "pillar", "rule").agg(
+        F.array_join(F.array_sort(F.collect_set("detail")), "; ").alias("detail")
+    ).select(*OUTPUT)
 
 
 def anomaly_summary(anomalies: DataFrame) -> DataFrame:
-    """Firings and affected clients per rule, plus an ``all`` row."""
-    per_rule = anomalies.groupBy("rule").agg(
-        F.count(F.lit(1)).alias("firings"), F.count_distinct("entity_name").alias("clients")
+    """Firings and affected clients per rule that fires."""
+    return anomalies.groupBy("rule").agg(
+        F.count(F.lit(1)).alias("firings"), F.count_distinct("entity_name").alias("affected_clients")
     )
-    overall = anomalies.agg(
-        F.lit("all").alias("rule"), F.count(F.lit(1)).alias("firings"), F.count_distinct("entity_name").alias("clients")
-    )
-    return per_rule.unionByName(overall)

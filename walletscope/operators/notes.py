@@ -211,6 +211,6 @@ def verify_pool_claims(answers: DataFrame, facts: DataFrame) -> DataFrame:
 def pool_summary(audit: DataFrame) -> DataFrame:
     """Per answered question: claims, verified claims and PASS or REVIEW."""
     g = audit.groupBy("doc_id", "question").agg(
-        F.count(F.lit(1)).cast("bigint").alias("claims"), F.count_if("verified").cast("bigint").alias("verified")
+        F.count(F.lit(1)).cast("bigint").alias("claims"), F.count_if("verified").cast("bigint").alias("verified_claims")
     )
-    return g.withColumn("status", F.when(F.col("claims") == F.col("verified"), F.lit("PASS")).otherwise(F.lit("REVIEW")))
+    return g.withColumn("status", F.when(F.col("claims") == F.col("verified_claims"), F.lit("PASS")).otherwise(F.lit("REVIEW")))

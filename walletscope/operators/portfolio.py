@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import PILLARS
 from ..functions import format_rand, round_half_even, safe_div
+from .wallet import number_in_order
 
 MILLION = 1_000_000.0
 
@@ -71,6 +72,12 @@ def top_opportunities(rollup: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def ranked_opportunities(rollup: DataFrame) -> DataFrame:
+    """All clients with a known predicted gap, ranked like ``top_opportunities``."""
+    known = rollup.filter(F.col("gap_zar_m").isNotNull()).select("entity_name", "gap_zar_m", "blended_share_pct")
+    return number_in_order(known, [F.col("gap_zar_m").desc(), F.col("entity_name").asc()])
+
+
 def lead_pillar(predictions: DataFrame) -> DataFrame:
     """Per client, the pillar with the largest summed gap (ties to the lower pillar), with its share."""
     ok = predictions.filter(F.col("gap_zar_m").isNotNull() & (F.col("wallet_zar_m") > 0))
@@ -143,12 +150,11 @@ def client_profile(rollup: DataFrame, model: DataFrame, anomalies: DataFrame, se
     ``sections`` are briefing sections ``(doc_id, client, body, written_at, doc_pos)``;
     the latest written one headed by the client is its note.
     """
-    top_down = model.groupBy("entity_name").agg(
-        F.first("total_gap").alias("topdown_gap"),
-        F.first("blended_share_pct").alias("topdown_share_pct"),
-        F.first("tier").alias("tier"),
-        F.first("currency").alias("currency"),
-        F.first("fiscal_year").alias("fiscal_year"),
+    # The model row with the most flow counts; the other columns only settle ties.
+    figures = ["total_internal", "total_gap", "blended_share_pct", "tier", "currency", "fiscal_year"]
+    top_down = model.groupBy("entity_name").agg(F.max(F.struct(*figures)).alias("_m")).select(
+        "entity_name", F.col("_m.total_gap").alias("topdown_gap"), F.col("_m.blended_share_pct").alias("topdown_share_pct"),
+        "_m.tier", "_m.currency", "_m.fiscal_year",
     )
     rules = anomalies.groupBy("entity_name").agg(F.array_sort(F.collect_set("rule")).alias("_rules"))
     notes = sections.groupBy(F.col("client").alias("entity_name")).agg(

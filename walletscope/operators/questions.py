@@ -2,14 +2,13 @@
 
 Linking avoids comparing every question with every client name. The
 word rule is an equi-join of question tokens with name words; the
-whole-name rule joins each question's k-character substrings with the
-first k characters of each name (k no longer than the shortest name),
-and only those candidates are tested with ``contains``.
+whole-name rule joins each question's short substrings with the first
+characters of each name, and only those candidates are tested with ``contains``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import format_rand
@@ -18,28 +17,35 @@ from ..functions import format_rand
 # words shorter than three letters are ignored too.
 NAME_STOP_WORDS = ("holdings", "group", "limited", "ltd", "corporation")
 MIN_NAME_WORD = 3
+NAME_HEAD = 8
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
-# Intent rules, tried in order on the lower-cased question. ``needs_client``
-# rules only fire for a question linked to a client; ``no_client`` ones only
-# for a question without one.
+# Intent rules, tried in order: name, scope and phrases. A phrase is a group of word
+# starts that must all occur in the question, in any order; one phrase is enough.
+# ``needs_client`` rules only fire for a question linked to a client,
+# ``no_client`` ones only for a question without one.
 INTENT_RULES = (
-    ("help", "no_client",
-     r"^help$|help me|what can (you|i)|what (should|could) i ask|how do(es)? (this|you) work|"
-     r"what (questions|things) can (you|i)|capabilit"),
-    ("top_opportunities", "any", r"top.*(opportunit|gap|priorit)|(opportunit|gap|priorit).*top|biggest gap|largest gap"),
-    ("model_prediction", "needs_client",
-     r"\bml\b|machine learning|elastic ?net|model predict|predict.*wallet|predict.*share|predict.*gap"),
-    ("reliability", "needs_client", r"reliab|trust|confiden|literal|benchmark"),
-    ("gap_explanation", "needs_client", r"why.*(so large|so big|so high|large gap|huge)"),
-    ("anomalies", "needs_client", r"anomal|issue|flag|weird|wrong"),
-    ("lead_pillar", "needs_client", r"lead with|pitch|recommend|prioriti[sz]e|which pillar"),
-    ("summary", "needs_client", r".*"),
+    ("help", "no_client", (("help",), ("how", "use"), ("what", "ask"), ("what", "answer"), ("example", "question"))),
+    ("top_opportunities", "any", (
+        ("top", "opportunit"), ("top", "gap"), ("top", "client"), ("largest", "opportunit"), ("largest", "gap"),
+        ("biggest", "opportunit"), ("biggest", "gap"), ("rank", "client"),
+    )),
+    ("model_prediction", "needs_client", (("predict",), ("forecast",), ("estimate",), ("learned",), ("model",), ("ml",))),
+    ("reliability", "needs_client", (("reliab",), ("accura",), ("trust",), ("certain",), ("confiden",), ("quality",))),
+    ("gap_explanation", "needs_client", (("why",), ("explain",), ("reason",), ("driv",), ("cause",))),
+    ("anomalies", "needs_client", (("anomal",), ("outlier",), ("unusual",), ("odd",), ("flag",), ("issue",), ("wrong",), ("problem",))),
+    ("lead_pillar", "needs_client", (("lead",), ("pitch",), ("offer",), ("focus",), ("recommend",), ("sell",))),
+    ("summary", "needs_client", ((),)),
 )
-TOP_N_PATTERN = r"top\s*(\d+)"
+TOP_N_PATTERN = r"\btop\s*(\d+)"
 DEFAULT_TOP_N = 5
 
 
+def _longest() -> Column:
+    """The longest name of a group, ties alphabetical."""
+    return F.min(F.struct((-F.length("entity_name")).alias("_neg_len"), F.col("entity_name")))
+
+
 def link_entities(questions: DataFrame, names: DataFrame) -> DataFrame:
     """The client each question is about: whole name contained, or a distinctive name word as a token.
 
@@ -54,32 +60,47 @@ def link_entities(questions: DataFrame, names: DataFrame) -> DataFrame:
         "entity_name", "_lname", F.explode(F.split(F.trim(F.col("_lname")), r"\s+")).alias("_w")
     ).filter((F.length("_w") >= MIN_NAME_WORD) & ~F.col("_w").isin(*NAME_STOP_WORDS)).select("entity_name", "_w").distinct()
     tokens = q.select("question_id", F.explode(F.regexp_extract_all("_q", F.lit(TOKEN_PATTERN), 0)).alias("_w")).distinct()
-    by_word = tokens.join(words, "_w").select("question_id", "entity_name")
-
-    k = names.agg(F.min(F.length("_lname"))).first()[0] or 1
-    k = max(1, min(int(k), 8))
-    heads = names.select("entity_name", "_lname", F.substring("_lname", 1, k).alias("_h"))
-    grams = q.select(
-        "question_id", "_q",
-        F.explode(F.sequence(F.lit(1), F.greatest(F.length("_q") - k + 1, F.lit(1)))).alias("_i"),
-    ).select("question_id", "_q", F.substring(F.col("_q"), F.col("_i"), F.lit(k)).alias("_h")).distinct()
+    # Only the longest name of a word can win, so a word shared by many clients joins to one.
+    best_of_word = words.groupBy("_w").agg(_longest().alias("_b")).select("_w", F.col("_b.entity_name").alias("entity_name"))
+    by_word = tokens.join(best_of_word, "_w").select("question_id", "entity_name")
+
+    # Names are found by their first characters; short names have shorter keys of their own.
+    size = F.least(F.length("_lname"), F.lit(NAME_HEAD))
+    heads = names.filter(F.length("_lname") > 0).select("entity_name", "_lname", F.substring(F.col("_lname"), F.lit(1), size).alias("_h"))
+    starts = q.select("question_id", "_q", F.explode(F.sequence(F.lit(1), F.greatest(F.length("_q"), F.lit(1)))).alias("_i"))
+    sizes = F.explode(F.sequence(F.lit(1), F.lit(NAME_HEAD))).alias("_k")
+    grams = starts.select("question_id", "_q", "_i", sizes).select(
+        "question_id", "_q", F.substring(F.col("_q"), F.col("_i"), F.col("_k")).alias("_h")
+    ).distinct()
     by_name = grams.join(heads, "_h").filter(F.col("_q").contains(F.col("_lname"))).select("question_id", "entity_name")
 
     matches = by_word.unionByName(by_name).distinct()
-    best = matches.groupBy("question_id").agg(
-        F.min(F.struct((-F.length("entity_name")).alias("_neg_len"), F.col("entity_name"))).alias("_b")
-    )
+    best = matches.groupBy("question_id").agg(_longest().alias("_b"))
     return best.select("question_id", F.col("_b.entity_name").alias("entity_name"))
 
 
-def tag_intents(questions: DataFrame, links: DataFrame) -> DataFrame:
-    """Intent of each question by the first matching rule, its client, and N of ``top N``."""
+def _mentions(question: Column, phrases) -> Column:
+    """Whether all word starts of some phrase occur in the lower-cased question."""
+    found = F.lit(False)
+    for phrase in phrases:
+        every = F.lit(True)
+        for start in phrase:
+            every = every & question.rlike(rf"\b{start}")
+        found = found | every
+    return found
+
+
+def tag_intents(questions: DataFrame, links: DataFrame, rules=INTENT_RULES) -> DataFrame:
+    """Intent of each question by the first matching rule, its client, and N of ``top N``.
+
+    An N beyond the integer range counts as the largest integer.
+    """
     j = questions.join(links, "question_id", "left")
     q = F.lower(F.trim(F.col("text")))
     has = F.col("entity_name").isNotNull()
     intent = None
-    for name, scope, pattern in INTENT_RULES:
-        cond = q.rlike(pattern)
+    for name, scope, phrases in rules:
+        cond = _mentions(q, phrases)
         if scope == "needs_client":
             cond = has & cond
         elif scope == "no_client":
@@ -89,7 +110,7 @@ def tag_intents(questions: DataFrame, links: DataFrame) -> DataFrame:
     n = F.regexp_extract(q, TOP_N_PATTERN, 1)
     return j.select(
         "question_id", "asked_at", "asked_by", "text", "entity_name", intent.alias("intent"),
-        F.when(intent == "top_opportunities", F.coalesce(F.when(n != "", n.cast("int")), F.lit(DEFAULT_TOP_N)))
+        F.when(intent == "top_opportunities", F.when(n == "", DEFAULT_TOP_N).otherwise(F.coalesce(n.try_cast("int"), F.lit(2**31 - 1))))
         .alias("top_n"),
     )
 
@@ -99,10 +120,12 @@ def answer_questions(tagged: DataFrame, top: DataFrame, narratives: DataFrame, p
     """Answer each tagged question from the matching portfolio view; the rest are escalated.
 
     A ``top N`` question joins the first N ranks of the opportunity ranking
-    (ranks generated per question, then an equi-join on rank), so no
-    question needs the whole ranking in one row.
+    (ranks generated per question, then an equi-join on rank). N is limited to
+    the number of ranked clients first.
     """
-    base = tagged.select("question_id", "entity_name", "intent", "top_n")
+    deepest = F.broadcast(top.agg(F.coalesce(F.max("rank"), F.lit(1)).alias("_last")))
+    limited = F.least(F.col("top_n"), F.col("_last")).cast("int").alias("top_n")
+    base = tagged.crossJoin(deepest).select("question_id", "entity_name", "intent", limited)
 
     wanted = base.filter(F.col("intent") == "top_opportunities").select(
         "question_id", F.explode(F.sequence(F.lit(1), F.greatest(F.col("top_n"), F.lit(1)))).alias("rank")

@@ -305,11 +305,9 @@ def holdout_metrics(predictions: DataFrame) -> DataFrame:
     R² = 1 - SSE / sum((y - ybar)^2), ybar the mean of all the target's
     labels; the best R² wins, ties to the smaller alpha, then l1 ratio.
     """
-    ybar = predictions.groupBy("target", "alpha", "l1_ratio").agg(F.avg("label").alias("_ybar"))
-    j = predictions.join(ybar, ["target", "alpha", "l1_ratio"])
-    m = j.groupBy("target", "alpha", "l1_ratio").agg(
+    m = predictions.groupBy("target", "alpha", "l1_ratio").agg(
         F.sum((F.col("label") - F.col("prediction")) ** 2).alias("_sse"),
-        F.sum((F.col("label") - F.col("_ybar")) ** 2).alias("_sst"),
+        (F.var_pop("label") * F.count("label")).alias("_sst"),
         F.count(F.lit(1)).alias("_n"),
     )
     m = m.select(
@@ -464,3 +462,20 @@ def scenario_features(latest: DataFrame, gold_cross_border: DataFrame, factor: f
         F.when(cb, F.coalesce("f3", "_med3")).otherwise(F.col("f3")).alias("f3"),
     )
     return filled.filter(F.col("f1").isNotNull() & (cb | F.col("f2").isNotNull()))
+
+
+def validation_drift(metrics: DataFrame, runs: DataFrame) -> DataFrame:
+    """Chosen setting and held-out R² per target against the latest stored run that has one."""
+    now = metrics.filter("chosen").select("target", "alpha", "l1_ratio", "r2")
+    usable = runs.filter(F.col("chosen") & F.col("r2").isNotNull() & ~F.isnan("r2") & F.col("target").isNotNull())
+    latest = usable.groupBy("target").agg(
+        F.max(F.struct("run_at", "run_id", "r2", (-F.col("alpha")).alias("a"), (-F.col("l1_ratio")).alias("l"))).alias("_p")
+    ).select(
+        "target", F.col("_p.run_id").alias("prev_run_id"), (-F.col("_p.a")).alias("prev_alpha"),
+        (-F.col("_p.l")).alias("prev_l1_ratio"), F.col("_p.r2").alias("prev_r2"),
+    )
+    return now.join(latest, "target", "full").select(
+        "target", "alpha", "l1_ratio", "r2", "prev_run_id", "prev_alpha", "prev_l1_ratio", "prev_r2",
+        (F.col("r2") - F.col("prev_r2")).alias("r2_change"),
+        ((F.col("alpha") != F.col("prev_alpha")) | (F.col("l1_ratio") != F.col("prev_l1_ratio"))).alias("setting_changed"),
+    )

@@ -12,10 +12,13 @@ millions. Everything here is at client grain.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import BASE_CURRENCY, FOREIGN_PCT_YEAR, PILLARS
+from ..sources.sinks import save_and_reload
 from ..functions import round_half_even, safe_div, sum_non_null
 
 PILLAR_NUMBERS = [p.number for p in PILLARS]
@@ -162,11 +165,14 @@ def number_in_order(df: DataFrame, order, name: str = "rank", partitions: int |
     Rows are range-partitioned on the order (partition ids follow the
     ranges), numbered within each partition, and shifted by the row counts of
     the partitions before them; only the per-partition counts, one row per
-    partition, are gathered and broadcast.
+    partition, are gathered and broadcast. The numbered rows are stored first,
+    since range bounds are sampled anew whenever a plan runs: counts and rows
+    must come from the same partitions.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    numbered = save_and_reload(numbered, f"numbered/{uuid.uuid4().hex}")
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
@@ -214,3 +220,25 @@ def model_coverage(model: DataFrame) -> DataFrame:
     tiers = tiers.join(F.broadcast(total), "_k").drop("_k")
     out = wallets.unionByName(tiers)
     return out.select("measure", F.col("value").cast("bigint"), F.col("total").cast("bigint"))
+
+
+def wallet_trend(panel: DataFrame) -> DataFrame:
+    """Change of share and gap against the year before, per client and pillar.
+
+    Years without a figure for the year before have no row. Of several rows for
+    a client, year and pillar the one with the largest wallet counts.
+    """
+    keys = ["entity_name", "fiscal_year", "pillar"]
+    best = panel.groupBy(*keys).agg(F.max(F.struct("wallet", "share_pct", "gap", "partial_window")).alias("_b"))
+    rows = best.select(*keys, F.col("_b.share_pct").alias("share_pct"), F.col("_b.gap").alias("gap"), F.col("_b.partial_window").alias("partial"))
+    before = rows.select(
+        "entity_name", (F.col("fiscal_year") + 1).alias("fiscal_year"), "pillar",
+        F.col("share_pct").alias("prev_share_pct"), F.col("gap").alias("prev_gap"), F.col("partial").alias("_prev_partial"),
+    )
+    change = F.col("share_pct") - F.col("prev_share_pct")
+    return rows.join(before, keys).select(
+        *keys, "share_pct", "prev_share_pct", change.alias("share_change"), "gap", "prev_gap",
+        (F.col("gap") - F.col("prev_gap")).alias("gap_change"),
+        F.when(change > 0, "gained").when(change < 0, "lost").when(change == 0, "unchanged").alias("movement"),
+        (F.coalesce("partial", F.lit(False)) | F.coalesce("_prev_partial", F.lit(False))).alias("partial"),
+    )

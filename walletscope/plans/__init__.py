@@ -53,6 +53,8 @@ JOBS = {
     "actionable_top": wallet.actionable_top,
     "model_coverage": wallet.model_coverage,
     "detect_anomalies": wallet.detect_anomalies,
+    "anomaly_summary": wallet.anomaly_summary,
+    "wallet_trend": wallet.wallet_trend,
     # learned share model
     "share_training_set": share_model.share_training_set,
     "fx_training_set": share_model.fx_training_set,
@@ -64,6 +66,7 @@ JOBS = {
     "predict_portfolio": share_model.predict_portfolio,
     "wallet_from_share": share_model.wallet_from_share,
     "score_scenarios": share_model.score_scenarios,
+    "validation_drift": share_model.validation_drift,
     # portfolio views
     "client_rollup": portfolio.client_rollup,
     "pillar_rollup": portfolio.pillar_rollup,
@@ -91,6 +94,7 @@ JOBS = {
     "verify_tier_claims": notes.verify_tier_claims,
     "verify_briefing_notes": notes.verify_briefing_notes,
     "verify_pool_claims": notes.verify_pool_claims,
+    "pool_claim_summary": notes.pool_claim_summary,
     # questions
     "link_entities": questions.link_entities,
     "tag_intents": questions.tag_intents,

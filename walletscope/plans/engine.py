@@ -10,6 +10,7 @@ failed run resumes at the step that failed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +23,16 @@ from ..operators import wallet as wal
 from ..operators.cleaning import clean_silver
 from ..operators import flows
 from ..sources import REQUIRED_LEDGER_FIELDS, SCHEMAS, conform, table_location, table_path, write_table
-from .workspace import Workspace
+from .workspace import Workspace, input_fingerprint
 
 RUN_LOG = "engine_run_log"
 
 
 def _done_steps(spark: SparkSession, run_id: str) -> set[str]:
-    path = table_location(spark, RUN_LOG)
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_location(spark, RUN_LOG))
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return set()
+    log = spark.read.parquet(path.toString())
     return {r["step"] for r in log.filter(F.col("run_id") == run_id).select("step").distinct().collect()}
 
 
@@ -46,27 +46,25 @@ def wallet_engine_run(spark: SparkSession, root: str, run_id: str | None = None)
     """Run every engine step over ``root`` in order and return the step log of this run.
 
     Each step reads the tables the previous steps wrote, so a resumed run
-    continues from stored results.
+    continues from stored results. Unless given, the run id follows from the
+    input files, so changed inputs run every step again.
     """
     ws = Workspace(spark, root)
-    run_id = run_id or f"run-{ws.tag}"
+    run_id = run_id or f"run-{ws.tag}-{hashlib.sha1(repr(input_fingerprint(spark, root)).encode()).hexdigest()[:12]}"
     done = _done_steps(spark, run_id)
 
-    def location(name: str) -> str:
-        return ws.location(f"engine/{name}")
-
     def save(df: DataFrame, name: str) -> DataFrame:
         return ws.save(df, f"engine/{name}")
 
     def stored(name: str) -> DataFrame:
-        return spark.read.parquet(location(name))
+        return ws.published(f"engine/{name}")
 
     def bronze():
         for spec in LEDGERS:
             raw = conform(spark.read.parquet(table_path(root, spec.name)), SCHEMAS[spec.name], spec.name)
             accepted, rejected = ingest.split_rejected(raw, REQUIRED_LEDGER_FIELDS[spec.name])
-            write_table(accepted, location(f"bronze/{spec.name}"))
-            write_table(rejected.withColumn("ledger", F.lit(spec.name)), location(f"quarantine/{spec.name}"))
+            save(accepted, f"bronze/{spec.name}")
+            save(rejected.withColumn("ledger", F.lit(spec.name)), f"quarantine/{spec.name}")
         return [f"bronze/{s.name}" for s in LEDGERS]
 
     def silver():

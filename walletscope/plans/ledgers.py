@@ -9,7 +9,7 @@ from ..config import LEDGERS
 from ..operators import cleaning as cl
 from ..operators import flows
 from ..operators import ingest
-from ..sources import REQUIRED_LEDGER_FIELDS, SCHEMAS, conform, table_path, write_table
+from ..sources import REQUIRED_LEDGER_FIELDS, SCHEMAS, conform, table_path
 from .workspace import Workspace
 
 
@@ -26,8 +26,8 @@ def ingest_raw_ledgers(spark: SparkSession, root: str) -> DataFrame:
         raw = conform(spark.read.parquet(table_path(root, spec.name)), SCHEMAS[spec.name], spec.name)
         required = REQUIRED_LEDGER_FIELDS[spec.name]
         accepted, rejected = ingest.split_rejected(raw, required)
-        write_table(accepted, ws.location(f"bronze/{spec.name}"))
-        write_table(rejected.withColumn("ledger", F.lit(spec.name)), ws.location(f"quarantine/{spec.name}"))
+        ws.save(accepted, f"bronze/{spec.name}")
+        ws.save(rejected.withColumn("ledger", F.lit(spec.name)), f"quarantine/{spec.name}")
         counts.append(ingest.load_counts(spec.name, raw, required))
     out = counts[0]
     for c in counts[1:]:
@@ -90,17 +90,17 @@ def fiscal_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_transactional(spark: SparkSession, root: str) -> DataFrame:
     """Collections and supplier payments per client and fiscal year; written as gold."""
-    return Workspace.for_root(spark, root).gold_transactional
+    return Workspace.for_root(spark, root).rerun("gold_transactional")
 
 
 def gold_cross_border(spark: SparkSession, root: str) -> DataFrame:
     """Cross-border inflows, outflows, inbound count and countries per client-year; written as gold."""
-    return Workspace.for_root(spark, root).gold_cross_border
+    return Workspace.for_root(spark, root).rerun("gold_cross_border")
 
 
 def gold_trade(spark: SparkSession, root: str) -> DataFrame:
     """Trade payables and receivables per client-year; written as gold."""
-    return Workspace.for_root(spark, root).gold_trade
+    return Workspace.for_root(spark, root).rerun("gold_trade")
 
 
 def pillar_spend_by_year(spark: SparkSession, root: str) -> DataFrame:

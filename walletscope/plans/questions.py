@@ -28,9 +28,7 @@ def answer_question_log(spark: SparkSession, root: str) -> DataFrame:
     """An answer for every logged question from the portfolio views, or an escalation mark."""
     ws = Workspace.for_root(spark, root)
     tagged = qs.tag_intents(ws.inputs.analyst_questions, _links(ws))
-    # Rank only as deep as the deepest "top N" asked for: a bounded top-k, not a full sort.
-    deepest = tagged.agg({"top_n": "max"}).first()[0] or qs.DEFAULT_TOP_N
-    ranking = pf.top_opportunities(ws.rollup, n=int(deepest))
+    ranking = pf.ranked_opportunities(ws.rollup)
     return qs.answer_questions(
         tagged,
         ranking,

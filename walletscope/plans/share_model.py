@@ -58,3 +58,9 @@ def score_scenarios(spark: SparkSession, root: str, factor: float = 1.1) -> Data
     ws = Workspace.for_root(spark, root)
     feats = sm.scenario_features(ws.latest_features, ws.gold_cross_border, factor)
     return sm.score(feats, ws.models).select("entity_name", "target", "predicted_share_pct", "wallet_zar_m", "gap_zar_m")
+
+
+def validation_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen setting and held-out R² of each share model against its previous stored run."""
+    ws = Workspace.for_root(spark, root)
+    return sm.validation_drift(ws.holdout_metrics, ws.inputs.validation_runs)

@@ -52,3 +52,13 @@ def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
     found = ws.save(ws.anomalies, "anomalies")
     ws.save(an.anomaly_summary(found), "anomaly_summary")
     return found
+
+
+def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Firings and affected clients per anomaly rule."""
+    return an.anomaly_summary(Workspace.for_root(spark, root).anomalies)
+
+
+def wallet_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change in top-down share and gap per client and pillar."""
+    return wal.wallet_trend(wallet_model_panel(spark, root))

@@ -33,7 +33,7 @@ from ..operators import portfolio as pf
 from ..operators import reports as rp
 from ..operators import share_model as sm
 from ..operators import wallet as wal
-from ..sources import SCHEMAS, Inputs, save_and_reload, table_location, table_path
+from ..sources import SCHEMAS, Inputs, published, save_and_reload, table_location, table_path
 
 
 def input_fingerprint(spark: SparkSession, root: str) -> tuple:
@@ -53,6 +53,11 @@ def input_fingerprint(spark: SparkSession, root: str) -> tuple:
     return tuple(out)
 
 
+def _normal(root: str) -> str:
+    """One spelling per folder; addresses with a scheme are kept as they are."""
+    return root.rstrip("/") if "://" in root else os.path.abspath(root)
+
+
 class Workspace:
     """Inputs of ``root`` and the derived frames of the wallet engine."""
 
@@ -62,7 +67,7 @@ class Workspace:
     @classmethod
     def for_root(cls, spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> "Workspace":
         """The session's workspace for ``root``; a new one when the inputs have changed."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(root), params)
+        key = (spark.sparkContext.applicationId, _normal(root), params)
         stamp = input_fingerprint(spark, root)
         with cls._open_lock:
             found = cls._open.get(key)
@@ -76,26 +81,28 @@ class Workspace:
         self.root = root
         self.params = params
         self.inputs = Inputs(spark, root)
-        digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+        digest = hashlib.sha1(_normal(root).encode("utf-8")).hexdigest()[:12]
         self.tag = f"{os.path.basename(os.path.normpath(root)) or 'root'}-{digest}"
-        self._saved: dict[str, DataFrame] = {}
-        self._save_lock = threading.RLock()
 
     def location(self, name: str) -> str:
         """Warehouse path of result table ``name`` for this root."""
         return table_location(self.spark, f"{self.tag}/{name}")
 
     def save(self, df: DataFrame, name: str, partition_by: tuple = ()) -> DataFrame:
-        """Write ``df`` as this root's result table ``name`` and return it read back.
-
-        A table is written once per workspace: the inputs are unchanged for
-        the workspace's life, so a second request returns the stored table
-        rather than overwriting files another job may be reading.
-        """
-        with self._save_lock:
-            if name not in self._saved:
-                self._saved[name] = save_and_reload(df, f"{self.tag}/{name}", partition_by)
-            return self._saved[name]
+        """Publish ``df`` as a new version of this root's result table ``name`` and return it read back."""
+        return save_and_reload(df, f"{self.tag}/{name}", partition_by)
+
+    def published(self, name: str) -> DataFrame:
+        """The latest version of result table ``name``."""
+        found = published(self.spark, f"{self.tag}/{name}")
+        if found is None:
+            raise FileNotFoundError(f"table {name} has not been written")
+        return found
+
+    def rerun(self, name: str) -> DataFrame:
+        """Compute and publish a derived frame again; later jobs read the new version."""
+        self.__dict__.pop(name, None)
+        return getattr(self, name)
 
     # -- raw and cleaned ledgers -------------------------------------------------
     @cached_property

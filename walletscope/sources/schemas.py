@@ -64,6 +64,10 @@ BRIEFING_NOTES = _schema(("doc_id", L), ("written_at", TS), ("kind", S), ("text"
 
 ANALYST_QUESTIONS = _schema(("question_id", L), ("asked_at", TS), ("asked_by", S), ("text", S))
 
+VALIDATION_RUNS = _schema(
+    ("run_id", L), ("run_at", TS), ("target", S), ("alpha", D), ("l1_ratio", D), ("r2", D), ("mse", D), ("chosen", T.BooleanType()),
+)
+
 SCHEMAS = {
     "payment_legs": PAYMENT_LEGS,
     "fx_payments": FX_PAYMENTS,
@@ -76,6 +80,7 @@ SCHEMAS = {
     "report_pages": REPORT_PAGES,
     "briefing_notes": BRIEFING_NOTES,
     "analyst_questions": ANALYST_QUESTIONS,
+    "validation_runs": VALIDATION_RUNS,
 }
 
 # Fields a ledger row cannot do without; rows missing one are quarantined on ingest.

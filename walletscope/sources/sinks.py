@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.walletscope.warehouse"
+VERSION = "version-"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -69,12 +72,24 @@ def write_table(
 
 
 def save_and_reload(df: DataFrame, name: str, partition_by: tuple = ()) -> DataFrame:
-    """Write ``df`` as result table ``name`` and return the table read back.
+    """Publish ``df`` as a new version of result table ``name`` and return it read back.
 
-    Reading the written table back cuts the lineage, so later steps start
-    from stored files rather than recomputing the whole plan.
+    Every version has a folder of its own, so jobs that still read an older
+    one are not disturbed; a version counts once its write has been
+    committed. Reading the written table back cuts the lineage, so later steps
+    start from stored files rather than recomputing the whole plan.
     """
     spark = df.sparkSession
-    path = table_location(spark, name)
-    write_table(df, path, partition_by=partition_by)
+    path = f"{table_location(spark, name)}/{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_table(df, path, mode="errorifexists", partition_by=partition_by)
     return spark.read.parquet(path)
+
+
+def published(spark: SparkSession, name: str) -> DataFrame | None:
+    """The latest committed version of result table ``name``, or None if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    done = [str(f.getPath().toString()) for f in fs.listStatus(folder) if f.getPath().getName().startswith(VERSION) and fs.exists(f.getPath().suffix("/_SUCCESS"))]
+    return spark.read.parquet(max(done)) if done else None

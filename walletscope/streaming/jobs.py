@@ -1,11 +1,10 @@
 """Structured Streaming jobs over arriving ledger rows.
 
-All three jobs deduplicate exact repeats across the whole stream. An exact
-repeat carries the same ``loaded_at`` as its first copy, so when rows arrive
-in ``loaded_at`` order, deduplication keyed on the whole row with a
-watermark on ``loaded_at`` is exact while its state stays bounded to the
-watermark delay (the default). ``delay=None`` keeps every distinct row in
-state instead, exact for any arrival order. Progress and state live in each
+All three jobs deduplicate exact repeats across the whole stream. By default
+every distinct row stays in state, which is exact for any arrival order. An exact
+repeat carries the same ``loaded_at`` as its first copy, so where rows are known
+to arrive in ``loaded_at`` order, a ``delay`` bounds the state to that time
+with the same result. Progress and state live in each
 query's checkpoint, so a stopped query resumes where it left off without
 losing or repeating rows.
 """
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import PILLARS, TRAILING_END, TRAILING_START
 from .keyed_table import batch_writer
 
-DEDUP_DELAY = "1 day"
+DEDUP_DELAY = None
 
 
 def dedup_stream(stream: DataFrame, delay: str | None = DEDUP_DELAY) -> DataFrame:
