@@ -40,7 +40,7 @@ UNITS = re.compile(rb" *[^ ]+| +")
 #: Bytes of a word, with the spaces before it, that get one lattice; longer ones are cut.
 LONGEST_UNIT = 64
 #: Bytes of text that are segmented at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 #: Bytes of word lattices that are kept for later texts.
 KEPT = 1 << 20
 #: Keeps products over long words within the range of floats: each byte counts that much.
