@@ -226,12 +226,17 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            grams, places, contexts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+            for text in batch["text"]:
                 raw = (text or "").encode("utf-8")
-                places, hashes = anchors(raw, length)
-                if len(places):
-                    contexts = [xxh3_64_intdigest(raw[max(0, p - reach) : p + length]) for p in places.tolist()]
-                    yield pd.DataFrame({"gram": hashes.view(np.int64), "context": np.array(contexts, np.uint64).view(np.int64), "doc_id": doc_id, "place": places})
+                at, hashes = anchors(raw, length)
+                grams.append(hashes)
+                places.append(at)
+                contexts += [xxh3_64_intdigest(raw[max(0, p - reach) : p + length]) for p in at.tolist()]
+            yield pd.DataFrame({
+                "gram": np.concatenate(grams).view(np.int64), "context": np.array(contexts, np.uint64).view(np.int64),
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in places[1:]]), "place": np.concatenate(places),
+            })
 
     found = known.mapInPandas(find, "gram long, context long, doc_id long, place long")
     shared = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("differ")).where("n > 1")
@@ -245,10 +250,12 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for doc_id, text, asked in zip(batch["doc_id"], batch["text"], batch["asked"]):
                 raw = text.encode("utf-8")
-                rows = [(a["gram"] % shards, doc_id, max(0, a["place"] - reach), raw[max(0, a["place"] - reach) : a["place"] + length]) for a in asked]
-                yield pd.DataFrame(rows, columns=["shard", "doc_id", "start", "bytes"])
+                spans = [(a["gram"], max(0, a["place"] - reach), a["place"] + length) for a in asked]
+                rows += [(gram % shards, doc_id, start, raw[start:end]) for gram, start, end in spans]
+            yield pd.DataFrame(rows, columns=["shard", "doc_id", "start", "bytes"])
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
         starts, ids = shard["start"].to_numpy(), shard["doc_id"].to_numpy()
