@@ -150,8 +150,8 @@ def features(marks: np.ndarray) -> np.ndarray:
 def insult_terms(texts: DataFrame, min_support: int = 3) -> set[str]:
     """Words and word starts that mark toxic documents among ``texts`` (``text``, ``toxic``).
 
-    Support is the number of different words a term follows, so that copies of
-    a text add none. A toxic document votes for its best supported terms; rare
+    Support is the number of different pairs of words a term stands between, so
+    that copies of a text add none. A toxic document votes for its best supported terms; rare
     words that only occur beside an insult gather no votes.
     """
 
@@ -159,16 +159,16 @@ def insult_terms(texts: DataFrame, min_support: int = 3) -> set[str]:
         for batch in batches:
             for n, toxic, text in batch.itertuples(index=False):
                 words = WORD.findall((text or "").lower())
-                pairs = set(zip(words, ["", *words]))
-                pairs |= {(w[:STEM] + "*", before) for w, before in pairs if len(w) > STEM}
-                yield pd.DataFrame(list(pairs), columns=["term", "before"]).assign(n=n, toxic=toxic)
+                places = {(w, f"{before} {after}") for before, w, after in zip(["", *words], words, [*words[1:], ""])}
+                places |= {(w[:STEM] + "*", beside) for w, beside in places if len(w) > STEM}
+                yield pd.DataFrame(list(places), columns=["term", "beside"]).assign(n=n, toxic=toxic)
 
     numbered = stored(texts.distinct().select(F.monotonically_increasing_id().alias("n"), "toxic", "text"), "numbered-texts")
-    used = stored(numbered.mapInPandas(terms, "term string, before string, n long, toxic boolean"), "labelled-terms")
+    used = stored(numbered.mapInPandas(terms, "term string, beside string, n long, toxic boolean"), "labelled-terms")
     counts = {bool(r["toxic"]): r["count"] for r in numbered.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return set()
-    places = used.select("toxic", "term", "before").distinct().groupBy("term")
+    places = used.select("toxic", "term", "beside").distinct().groupBy("term")
     rates = places.agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("misses")).where(F.col("hits") >= min_support)
     # Lower bound of the toxic share of a term's places, which must be far above the share of toxic documents.
     n = F.col("hits") + F.col("misses") + 1
