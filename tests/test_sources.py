@@ -72,3 +72,14 @@ def test_missing_column_fails_on_entry(spark):
     else:
         raise AssertionError("missing columns were accepted")
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_csv_keeps_odd_text_and_finds_columns_by_name(spark, tmp_path):
+    # Made up for the test.
+    texts = ['a, "b"', "two\nlines", "cr\r\nlf", "  padded ", "Zoë Müller", None, '"', "back\\slash", "\\"]
+    made = spark.createDataFrame([(t, f"t{i}", 0.1 + i) for i, t in enumerate(texts)], "memo string, transaction_id string, amount_zar double")
+    made = made.selectExpr("*", "timestamp'2026-01-02 03:04:05.678901' AS loaded_at", "date'2026-01-02' AS date")
+    out = str(tmp_path / "csv")
+    write_table(made, out, fmt="csv")
+    back = read_ledger_csv(spark, out, "payment_legs", columns=made.columns)
+    assert sorted(map(str, back.collect())) == sorted(map(str, made.collect()))

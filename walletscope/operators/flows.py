@@ -173,6 +173,15 @@ def gold_cross_border(silver_fx: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def _working_capital_sides():
+    """Conditions for trade instruments that count as payables and as receivables."""
+    live = F.col("status").isin("active", "issued")
+    lc = F.col("instrument_type") == "letters_of_credit"
+    export = F.col("direction") == "export"
+    payable = live & lc & (F.col("direction") == "import")
+    return payable, live & export & (lc | (F.col("instrument_type") == "export_collections"))
+
+
 def gold_trade(silver_trade: DataFrame, windows: DataFrame) -> DataFrame:
     """Working-capital payables and receivables per client and fiscal year.
 
@@ -180,11 +189,7 @@ def gold_trade(silver_trade: DataFrame, windows: DataFrame) -> DataFrame:
     letters of credit, receivables export letters of credit and export
     collections. Any instrument in a window creates the row.
     """
-    live = F.col("status").isin("active", "issued")
-    lc = F.col("instrument_type") == "letters_of_credit"
-    export = F.col("direction") == "export"
-    payable = live & lc & (F.col("direction") == "import")
-    receivable = live & export & (lc | (F.col("instrument_type") == "export_collections"))
+    payable, receivable = _working_capital_sides()
     daily = silver_trade.groupBy("entity_name", "date").agg(
         F.sum(F.when(payable, F.col("value_zar"))).alias("p"),
         F.sum(F.when(receivable, F.col("value_zar"))).alias("r"),
@@ -196,6 +201,34 @@ def gold_trade(silver_trade: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def activity_sheet(silver: dict[str, DataFrame], start: dt.date, end: dt.date) -> DataFrame:
+    """Each client's own activity between two dates, defined as in the gold tables.
+
+    One row per client with any ledger row in the period; a figure that no row
+    contributes to is NULL rather than 0.
+    """
+    legs, fx, trade = (trailing_window(silver[name], start, end) for name in ("payment_legs", "fx_payments", "trade_instruments"))
+    payable, receivable = _working_capital_sides()
+    inbound = F.col("direction") == "inbound"
+    parts = [
+        trade.groupBy("entity_name").agg(
+            F.sum(F.when(receivable, F.col("value_zar"))).alias("receivables"),
+            F.sum(F.when(payable, F.col("value_zar"))).alias("payables"),
+        ),
+        legs.groupBy("entity_name").agg(
+            F.sum(F.when(F.col("leg_type") == "collections", F.col("amount_zar"))).alias("collections"),
+            F.sum(F.when(F.col("leg_type") == "supplier_payments", F.col("amount_zar"))).alias("supplier_payments"),
+        ),
+        fx.groupBy("entity_name").agg(
+            F.sum(F.when(inbound, F.col("value_zar"))).alias("inflows"),
+            F.nullif(F.count(F.when(inbound, F.col("value_zar"))), F.lit(0)).alias("txn_count"),
+            F.nullif(F.count_distinct(F.when(inbound, F.col("counterparty_country"))), F.lit(0)).alias("n_countries"),
+        ),
+    ]
+    every = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return every.groupBy("entity_name").agg(*[F.max(c).alias(c) for c in every.columns if c != "entity_name"])
+
+
 def pillar_spend_by_year(ledgers: dict[str, DataFrame], windows: DataFrame,
                          lo: dt.date = DATA_START, hi: dt.date = DATA_END) -> DataFrame:
     """Internal flow per client, clipped fiscal window and pillar; empty windows give zeros."""

@@ -9,7 +9,7 @@ neighbour lookups are equi-joins rather than per-document collections.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # File-name patterns (matched case-insensitively): statements, annual or
@@ -198,6 +198,48 @@ def excerpt_pages(pages: DataFrame, kept: DataFrame, expanded: DataFrame) -> Dat
     )
 
 
+def excerpt_lines(pages: DataFrame, kept: DataFrame, expanded: DataFrame) -> DataFrame:
+    """Kept pages as numbered lines per document: a header naming the page's topics, then its text.
+
+    Outer white space of a page is dropped, inner blank lines stay. Different
+    texts stored for one page number follow each other in ascending order.
+    """
+    trimmed = F.regexp_replace("text", r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
+    texts = pages.groupBy("doc_id", "page_no").agg(F.array_sort(F.collect_set(F.nullif(trimmed, F.lit("")))).alias("texts"))
+    tagged = kept.join(texts, ["doc_id", "page_no"]).join(expanded.select("doc_id", "page_no", "tags"), ["doc_id", "page_no"], "left")
+    topics = F.when(F.size("tags") > 0, F.array_join("tags", ", ")).otherwise(F.lit("context"))
+    reason = F.when(F.col("full_dump"), F.lit("full dump")).otherwise(F.concat(F.lit("matched: "), topics))
+    header = F.format_string("--- PAGE %d (%s) ---", "page_no", reason)
+    lines = F.concat(F.array(header), F.flatten(F.transform("texts", lambda t: F.split(t, "\n"))))
+    before = Window.partitionBy("doc_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    paged = tagged.select("doc_id", "page_no", lines.alias("lines"))
+    placed = paged.withColumn("done", F.coalesce(F.sum(F.size("lines")).over(before), F.lit(0)))
+    split = placed.select("doc_id", "page_no", "done", F.posexplode("lines").alias("at", "line"))
+    return split.select("doc_id", (F.col("done") + F.col("at") + 1).cast("int").alias("line_no"), "page_no", "line")
+
+
+def report_caveats(files: DataFrame, selected: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Known caveats per report file: how it was chosen, how old it is, and whether it names another client.
+
+    A file names another client when a word of its name is an alias of one;
+    folders of unknown clients are not judged.
+    """
+    checks = [
+        ("exclusion_relaxed", F.col("exclusion_relaxed")),
+        ("no_statements", F.col("method") == "fallback_no_afs_label"),
+        ("older_year", F.col("year_detected") < F.col("target_year")),
+    ]
+    found = F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, applies in checks]))
+    keys = ["folder", "target_year", "caveat", "doc_id", "file_name"]
+    chosen = selected.withColumn("caveat", F.explode(found)).select(*keys)
+    own = aliases.select(F.col("alias").alias("_folder_alias"), F.col("canonical").alias("_own"))
+    named = aliases.select(F.col("alias").alias("_word"), F.col("canonical").alias("_named"))
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("file_name"), F.lit(r"\p{L}+"), F.lit(0))))
+    in_name = files.join(own, F.lower("folder") == F.col("_folder_alias")).select("folder", "target_year", "doc_id", "file_name", "_own", words.alias("_word"))
+    others = in_name.join(named, "_word").where("_named <> _own").withColumn("caveat", F.lit("other_client"))
+    return chosen.unionByName(others.select(*keys).distinct())
+
+
 def selection_audit(selected: DataFrame, canonical: DataFrame, pages: DataFrame, kept: DataFrame) -> DataFrame:
     """One audit row per chosen file: canonical client, text presence, narrowing and kept pages."""
     docs = pages.select("doc_id").distinct().withColumn("has_text", F.lit(True))

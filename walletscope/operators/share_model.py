@@ -447,16 +447,38 @@ def scenario_features(latest: DataFrame, gold_cross_border: DataFrame, factor: f
     inflows; a missing count or country number takes the exact median of
     that column over all gold cross-border rows.
     """
+    scaled = latest.select(
+        "entity_name", "feature_group",
+        *[F.nullif(F.col(f) * F.lit(factor), F.lit(0.0)).alias(f) for f in ("f1", "f2", "f3")],
+    )
+    return complete_features(scaled, gold_cross_border)
+
+
+def sheet_features(sheet: DataFrame, gold_cross_border: DataFrame) -> DataFrame:
+    """Features from a sheet of activity figures, one row per ``entity_name`` (see ``flows.activity_sheet``)."""
+    groups = {
+        "trade": ("receivables", "payables"),
+        "transactional": ("collections", "supplier_payments"),
+        "cross_border": ("inflows", "txn_count", "n_countries"),
+    }
+    cells = [
+        F.struct(F.lit(group).alias("feature_group"), *[
+            (F.col(names[i]) if i < len(names) else F.lit(None)).cast("double").alias(f"f{i + 1}") for i in range(MAX_FEATURES)
+        ])
+        for group, names in groups.items()
+    ]
+    long = sheet.select("entity_name", F.explode(F.array(*cells)).alias("_c")).select("entity_name", "_c.*")
+    return complete_features(long, gold_cross_border)
+
+
+def complete_features(features: DataFrame, gold_cross_border: DataFrame) -> DataFrame:
+    """Feature rows that can be scored, with missing cross-border counts filled by their exact medians."""
     medians = gold_cross_border.agg(
         F.percentile(F.col("txn_count").cast("double"), F.lit(0.5)).alias("_med2"),
         F.percentile(F.col("n_countries").cast("double"), F.lit(0.5)).alias("_med3"),
     ).withColumn("_k", F.lit(1))
-    scaled = latest.select(
-        "entity_name", "feature_group",
-        *[F.nullif(F.col(f) * F.lit(factor), F.lit(0.0)).alias(f) for f in ("f1", "f2", "f3")],
-    ).withColumn("_k", F.lit(1)).join(F.broadcast(medians), "_k")
     cb = F.col("feature_group") == "cross_border"
-    filled = scaled.select(
+    filled = features.withColumn("_k", F.lit(1)).join(F.broadcast(medians), "_k").select(
         "entity_name", "feature_group", "f1",
         F.when(cb, F.coalesce("f2", "_med2")).otherwise(F.col("f2")).alias("f2"),
         F.when(cb, F.coalesce("f3", "_med3")).otherwise(F.col("f3")).alias("f3"),
@@ -464,6 +486,24 @@ def scenario_features(latest: DataFrame, gold_cross_border: DataFrame, factor: f
     return filled.filter(F.col("f1").isNotNull() & (cb | F.col("f2").isNotNull()))
 
 
+def holdout_wallet_error(predictions: DataFrame, metrics: DataFrame) -> DataFrame:
+    """How far held-out wallets lie from published balances per target, in percent, at the chosen setting.
+
+    A wallet is flow / predicted share and the balance flow / actual share, so the
+    error is actual / predicted - 1. It needs a positive predicted share.
+    """
+    chosen = metrics.filter("chosen").select("target", "alpha", "l1_ratio")
+    held_out = predictions.join(F.broadcast(chosen), ["target", "alpha", "l1_ratio"])
+    log_space = F.col("target").isin([t.name for t in TARGETS if t.log_target])
+    actual, predicted = (F.when(log_space, F.exp(c)).otherwise(F.col(c)) for c in ("label", "prediction"))
+    errors = held_out.select("target", F.when(predicted > 0, F.lit(100.0) * (actual / predicted - 1)).alias("_e"))
+    return errors.groupBy("target").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("_e").alias("n_computable"),
+        F.percentile("_e", F.lit(0.5)).alias("median_error_pct"),
+        F.percentile(F.abs("_e"), F.lit(0.5)).alias("median_abs_error_pct"),
+    )
+
+
 def validation_drift(metrics: DataFrame, runs: DataFrame) -> DataFrame:
     """Chosen setting and held-out R² per target against the latest stored run that has one."""
     now = metrics.filter("chosen").select("target", "alpha", "l1_ratio", "r2")

@@ -181,8 +181,8 @@ def number_in_order(df: DataFrame, order, name: str = "rank", partitions: int |
 
 
 def opportunity_ranking(model: DataFrame) -> DataFrame:
-    """Rank clients 1..n by total gap, largest first, unknown gaps last (ties by name, then id)."""
-    order = [F.col("total_gap").desc_nulls_last(), F.col("entity_name").asc_nulls_last(), F.col("entity_id").asc_nulls_last()]
+    """Rank clients 1..n by total gap, largest first, unknown gaps last (ties by name, id, then sector)."""
+    order = [F.col("total_gap").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ("entity_name", "entity_id", "sector")]]
     ranked = number_in_order(model, order)
     return ranked.select(
         "rank", "entity_id", "entity_name", "sector", "data_vintage_flag", "tier",
@@ -222,6 +222,55 @@ def model_coverage(model: DataFrame) -> DataFrame:
     return out.select("measure", F.col("value").cast("bigint"), F.col("total").cast("bigint"))
 
 
+def load_impact(before: DataFrame, after: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Flow, gap and rank per client in two rankings; ``in_load`` marks the clients found in ``loaded``.
+
+    Clients are matched by id, name and sector; a missing sector matches a missing one.
+    """
+    keys = ["entity_id", "entity_name", "sector"]
+
+    def side(ranking, suffix):
+        return ranking.select(
+            F.struct(*keys).alias("client"), F.col("total_internal").alias(f"flow_{suffix}"),
+            F.col("total_gap").alias(f"gap_{suffix}"), F.col("rank").alias(f"rank_{suffix}"),
+        )
+
+    sides = side(before, "before").unionByName(side(after, "after"), allowMissingColumns=True)
+    sides = sides.unionByName(loaded.select(F.struct(*keys).alias("client"), F.lit(True).alias("new")).distinct(), allowMissingColumns=True)
+    values = [f"{m}_{s}" for m in ("flow", "gap", "rank") for s in ("before", "after")]
+    merged = sides.groupBy("client").agg(*[F.max(v).alias(v) for v in values], F.coalesce(F.max("new"), F.lit(False)).alias("in_load"))
+    ranked = merged.where("rank_before is not null or rank_after is not null")
+    return ranked.select("client.*", "in_load", *values)
+
+
+def missing_inputs(model: DataFrame, snapshot: DataFrame, proxies: DataFrame, rates: DataFrame) -> DataFrame:
+    """Statement inputs each client lacks, the pillars each one alone blocks, and the flow at stake.
+
+    Without a statement row only ``figures`` is listed. Without an exchange rate no
+    money figure can be judged, so these are not listed. A figure of 0 is not missing.
+    """
+    flow = model.groupBy("entity_name").agg(F.sum("total_internal").alias("internal_zar_m"))
+    known = rates.select(F.col("currency").alias("_rate_currency")).distinct()
+    judged = snapshot.withColumn("_found", F.lit(True)).join(proxies.select("entity_name", "foreign_pct"), "entity_name", "left")
+    judged = judged.join(known, F.upper(F.trim("currency")) == F.col("_rate_currency"), "left")
+    found, rated = F.col("_found").isNotNull(), F.col("_rate_currency").isNotNull()
+    stocks = F.coalesce("inventory_zar_m", "trade_receivables_zar_m", "trade_payables_zar_m")
+    lacking = [
+        ("figures", [1, 2, 3], ~found),
+        ("exchange_rate", [1, 2, 3], found & ~rated),
+        ("revenue", [1, 3], rated & F.col("revenue_zar_m").isNull()),
+        ("cost_of_sales", [], rated & F.col("cost_of_sales_zar_m").isNull()),
+        ("working_capital", [2], rated & stocks.isNull()),
+        ("foreign_revenue_pct", [3], found & F.col("foreign_pct").isNull()),
+    ]
+    items = [
+        F.when(is_missing, F.struct(F.lit(name).alias("missing"), F.array(*map(F.lit, pillars)).cast("array<int>").alias("pillars")))
+        for name, pillars, is_missing in lacking
+    ]
+    rows = flow.join(judged, "entity_name", "left").select("entity_name", "internal_zar_m", F.explode(F.array_compact(F.array(*items))).alias("item"))
+    return rows.select("entity_name", "item.missing", "item.pillars", "internal_zar_m")
+
+
 def wallet_trend(panel: DataFrame) -> DataFrame:
     """Change of share and gap against the year before, per client and pillar.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import flows
 from ..operators import share_model as sm
 from .workspace import Workspace
 
@@ -60,6 +61,21 @@ def score_scenarios(spark: SparkSession, root: str, factor: float = 1.1) -> Data
     return sm.score(feats, ws.models).select("entity_name", "target", "predicted_share_pct", "wallet_zar_m", "gap_zar_m")
 
 
+def score_client_inputs(spark: SparkSession, root: str, sheet: DataFrame | None = None) -> DataFrame:
+    """What-if scoring of a sheet of activity figures, by default each client's trailing twelve months."""
+    ws = Workspace.for_root(spark, root)
+    if sheet is None:
+        sheet = flows.activity_sheet(ws.silver, ws.params.trailing_start, ws.params.trailing_end)
+    feats = sm.sheet_features(sheet, ws.gold_cross_border)
+    return sm.score(feats, ws.models).select("entity_name", "target", "internal_zar", "predicted_share_pct", "wallet_zar_m", "gap_zar_m")
+
+
+def holdout_wallet_error(spark: SparkSession, root: str) -> DataFrame:
+    """Error of predicted wallets against published balances, for clients the model has not seen."""
+    ws = Workspace.for_root(spark, root)
+    return sm.holdout_wallet_error(ws.holdout_predictions, ws.holdout_metrics)
+
+
 def validation_drift(spark: SparkSession, root: str) -> DataFrame:
     """Chosen setting and held-out R² of each share model against its previous stored run."""
     ws = Workspace.for_root(spark, root)

@@ -76,11 +76,11 @@ class Workspace:
                 cls._open[key] = found
             return found[1]
 
-    def __init__(self, spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS):
+    def __init__(self, spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS, inputs: Inputs | None = None):
         self.spark = spark
         self.root = root
         self.params = params
-        self.inputs = Inputs(spark, root)
+        self.inputs = inputs or Inputs(spark, root)
         digest = hashlib.sha1(_normal(root).encode("utf-8")).hexdigest()[:12]
         self.tag = f"{os.path.basename(os.path.normpath(root)) or 'root'}-{digest}"
 

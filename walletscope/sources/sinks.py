@@ -60,9 +60,12 @@ def write_table(
     """Write ``df`` as a table; reruns overwrite by default."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        # Keep values exactly: no trimming of padded names or references.
+        # Keep values exactly: padding, quotes, line breaks and fractions of a second.
         writer = (
             writer.option("header", True)
+            .option("quoteAll", True)
+            .option("escape", '"')
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
         )

@@ -48,12 +48,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """Lazily loaded input tables of one table root."""
+    """Lazily loaded input tables of one table root; ``tables`` given by name take the place of stored ones."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(tables or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
