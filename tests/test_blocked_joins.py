@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from walletscope.operators import notes as nt
 from walletscope.operators import questions as qs
 
@@ -65,3 +67,12 @@ def test_link_entities_equals_brute_force(spark):
     n = spark.createDataFrame([(x,) for x in NAMES] + [(None,)], "entity_name string")
     got = {r.question_id: r.entity_name for r in qs.link_entities(q, n).collect()}
     assert got == link_brute_force(questions, NAMES)
+
+
+def test_candidates_per_claim_do_not_grow_with_facts(spark):
+    """Buckets hold their ends only, so a hundred times the facts give no more rows to compare in a bucket."""
+    def ends(n):
+        facts = spark.range(n).select(F.lit("money").alias("kind"), (F.col("id") * (1000.0 / n)).alias("value"))
+        return nt._bucket_ends(facts, ("kind",)).count()
+
+    assert ends(200_000) <= ends(20_000) + 2

@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 
-from walletscope.operators import flows, reports, share_model, wallet
+from walletscope.operators import financials, flows, reports, share_model, wallet
 
 DAY = dt.date(2026, 1, 5)
 
@@ -92,3 +92,15 @@ def test_report_caveats(spark):
     aliases = spark.createDataFrame([("acme", "acme"), ("beta", "beta")], "alias string, canonical string")
     got = rows(reports.report_caveats(files, selected, aliases).select("doc_id", "caveat"), "doc_id", "caveat")
     assert got == [(1, "exclusion_relaxed"), (1, "no_statements"), (1, "older_year"), (2, "other_client")]
+
+
+def test_backfill_keeps_the_year_of_the_figures(spark):
+    money = ("revenue_zar_m", "cost_of_sales_zar_m", "trade_receivables_zar_m", "trade_payables_zar_m", "inventory_zar_m")
+    columns = "entity_name string, fiscal_year int, currency string, " + ", ".join(f"{m} double" for m in money)
+    panel = spark.createDataFrame([(n, y, "ZAR", float(y), *[None] * 4) for n, y in (("A", 2024), ("B", 2025), ("C", 2024))], columns)
+    snapshot = spark.createDataFrame([(n, 2024, "ZAR", 7.0, *[None] * 4) for n in "ABC"], columns)
+    allowed = spark.createDataFrame([("A",), ("B",)], "entity_name string")
+    got = financials.backfill_panel(panel, snapshot, allowed, 2025).select("entity_name", "fiscal_year", "revenue_zar_m", "backfilled", "figures_year")
+    assert rows(got, "entity_name", "fiscal_year") == [
+        ("A", 2024, 2024.0, False, 2024), ("A", 2025, 7.0, True, 2024), ("B", 2025, 2025.0, False, 2025), ("C", 2024, 2024.0, False, 2024),
+    ]

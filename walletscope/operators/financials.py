@@ -152,8 +152,9 @@ def backfill_panel(panel: DataFrame, snapshot: DataFrame, allowed: DataFrame, ye
     """Add snapshot figures as ``year`` rows for allow-listed clients lacking that year.
 
     ``allowed`` holds an ``entity_name`` column. Added rows carry the
-    snapshot's rand figures; foreign %, operating expenses and FX gains stay
-    NULL because the snapshot does not hold them. Existing rows pass through.
+    snapshot's rand figures and, as ``figures_year``, the year these are from;
+    foreign %, operating expenses and FX gains stay NULL because the snapshot
+    does not hold them. Existing rows pass through.
     """
     have_year = panel.filter(F.col("fiscal_year") == year).select("entity_name").distinct()
     candidates = snapshot.join(allowed.select("entity_name").distinct(), "entity_name", "left_semi").join(
@@ -165,8 +166,10 @@ def backfill_panel(panel: DataFrame, snapshot: DataFrame, allowed: DataFrame, ye
         "currency",
         *[F.col(f"{f}_zar_m") for f in SNAPSHOT_MONEY],
         F.lit(True).alias("backfilled"),
+        F.col("fiscal_year").alias("figures_year"),
     )
-    return panel.withColumn("backfilled", F.lit(False)).unionByName(added, allowMissingColumns=True)
+    existing = panel.withColumn("backfilled", F.lit(False)).withColumn("figures_year", F.col("fiscal_year"))
+    return existing.unionByName(added, allowMissingColumns=True)
 
 
 def assemble_financials(panel: DataFrame, audit: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ percentage and rand amount becomes a typed claim, checked against facts
 with a relative-or-absolute tolerance.
 
 Checking a claim against *every* fact of its kind is a band join. It is
-planned as an equi-join on value buckets: a monotone bucket function maps
-each fact's tolerance interval to the few buckets it touches, claims join
-on their one bucket, and the exact tolerance test runs on the matches.
+planned as an equi-join on value buckets: each bucket keeps its smallest and
+largest fact, claims join on the few buckets within their reach, and the exact
+tolerance test runs on these.
 """
 
 from __future__ import annotations
@@ -120,32 +120,40 @@ def fact_pool(model: DataFrame, proxies: DataFrame) -> DataFrame:
     return long.filter(F.col("value").isNotNull()).distinct()
 
 
-# Bucketing for the tolerance band join: asinh is monotone, close to linear
-# near zero and logarithmic for large values, so both the absolute (0.5) and
-# relative (1.5%) tolerances span only a few buckets.
+# Buckets of the tolerance join: asinh is monotone, close to linear near zero
+# and logarithmic for large values, so buckets widen with the tolerance. They are
+# narrower than it: a claim matches every fact of its own bucket.
 BUCKET_SCALE = 0.03
-BUCKET_WIDTH = 0.015
+BUCKET_WIDTH = 0.005
 
 
 def _bucket(x):
     return F.floor(F.asinh(x * F.lit(BUCKET_SCALE)) / F.lit(BUCKET_WIDTH)).cast("long")
 
 
-def _fact_buckets(facts: DataFrame) -> DataFrame:
-    """Facts exploded over every bucket their tolerance interval touches."""
-    b = F.col("value")
-    tol = F.when(b == 0, F.lit(ZERO_TOLERANCE)).otherwise(F.greatest(F.abs(b) * REL_TOLERANCE, F.lit(ABS_TOLERANCE)))
-    return facts.select(
-        "*", F.explode(F.sequence(_bucket(b - tol), _bucket(b + tol))).alias("_bucket")
+def _bucket_ends(facts: DataFrame, on) -> DataFrame:
+    """The smallest and the largest fact per bucket; zero facts, which have a tolerance of their own, apart.
+
+    The fact that fits a claim best is the next one below or above it, and that
+    one is the largest or smallest of its bucket, or in the claim's own bucket.
+    """
+    usable = facts.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return usable.groupBy(*on, _bucket(F.col("value")).alias("_bucket"), F.col("value") == 0).agg(
+        F.min("value").alias("_low"), F.max("value").alias("_high")
     )
 
 
 def matches_any(claims: DataFrame, facts: DataFrame, claim_key, on=("kind",)) -> DataFrame:
-    """``claim_key`` rows of claims close to at least one fact sharing the ``on`` columns."""
-    fb = _fact_buckets(facts.select(*on, "value").distinct()).select(*on, F.col("value").alias("_fact"), "_bucket")
-    c = claims.withColumn("_bucket", _bucket(F.col("value")))
-    j = c.join(fb, list(on) + ["_bucket"], "inner").filter(close(F.col("value"), F.col("_fact")))
-    return j.select(*claim_key).distinct()
+    """``claim_key`` rows of claims close to at least one fact sharing the ``on`` columns.
+
+    A claim meets at most three facts in each of the few buckets within its reach, however many there are.
+    """
+    v = F.col("value")
+    # The tolerance is relative to the fact, which may be the larger of the two; a little room for rounding.
+    reach = F.greatest(F.abs(v) * F.lit(REL_TOLERANCE / (1 - REL_TOLERANCE)), F.lit(ABS_TOLERANCE)) * F.lit(1.000001)
+    asked = claims.where(v.isNotNull()).withColumn("_bucket", F.explode(F.sequence(_bucket(v - reach), _bucket(v + reach))))
+    ends = _bucket_ends(facts, on).select(*on, "_bucket", "_low", "_high")
+    return asked.join(ends, [*on, "_bucket"]).filter(close(v, F.col("_low")) | close(v, F.col("_high"))).select(*claim_key).distinct()
 
 
 def verify_entity_claims(claims: DataFrame, model: DataFrame, facts: DataFrame) -> DataFrame:

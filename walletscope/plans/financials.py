@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import financials as fin
 from .workspace import Workspace
@@ -33,14 +34,19 @@ def split_columns(spark: SparkSession, root: str) -> DataFrame:
     return ws.save(parts["working_capital"], "financials_working_capital")
 
 
-def backfill_panel(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
-    """Panel with snapshot figures added as ``year`` rows for clients lacking that year.
+def backfill_panel(spark: SparkSession, root: str, year: int = 2025, snapshot: DataFrame | None = None,
+                   allowed: DataFrame | None = None) -> DataFrame:
+    """Panel with snapshot figures added as ``year`` rows for allow-listed clients lacking that year.
 
-    Every client with a snapshot is allow-listed here; pass a narrower
-    allow-list to ``operators.financials.backfill_panel`` to restrict it.
+    ``snapshot`` has the columns of ``financial_snapshot``, which is the default.
+    ``allowed`` lists clients by ``entity_name``; by default those whose
+    snapshot figures are from ``year`` or the year before, so older ones never pass for it.
     """
     ws = Workspace.for_root(spark, root)
-    return fin.backfill_panel(ws.panel, ws.snapshot, ws.snapshot.select("entity_name"), year)
+    snapshot = ws.snapshot if snapshot is None else snapshot
+    if allowed is None:
+        allowed = snapshot.where(F.col("fiscal_year").between(year - 1, year)).select("entity_name")
+    return fin.backfill_panel(ws.panel, snapshot, allowed, year)
 
 
 def canonicalize_entities(spark: SparkSession, root: str) -> DataFrame:
