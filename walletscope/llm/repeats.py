@@ -239,8 +239,10 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             })
 
     found = known.mapInPandas(find, "gram long, context long, doc_id long, place long")
-    shared = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("differ")).where("n > 1")
-    hits = stored(found.join(shared.select("gram", "differ"), "gram"), "shared-anchors")
+    anchors_seen = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("differ"))
+    # Read back from a table, as Spark splits a very common anchor in a join only where no aggregate comes between.
+    shared = stored(anchors_seen.where("n > 1").select("gram", "differ"), "repeated-anchors")
+    hits = stored(found.join(shared, "gram"), "shared-anchors")
     firsts = stored(hits.groupBy("gram", "context", "differ").agg(F.min(F.struct("doc_id", "place")).alias("first")), "first-contexts")
     copies = hits.join(firsts.select("gram", "context", "first"), ["gram", "context"]).where(F.struct("doc_id", "place") != F.col("first"))
     whole = copies.select("doc_id", F.greatest(F.col("place") - reach, F.lit(0)).alias("start"), (F.col("place") + length).alias("end"))
