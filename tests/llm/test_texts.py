@@ -110,10 +110,26 @@ def test_edited_benchmark_items_are_found(spark):
     docs = frame(spark, edited + [prose(300) for _ in range(60)] + ODD)
     benchmark = spark.createDataFrame(list(enumerate([*items, None, "", "too short"])), "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
-    assert found <= {(i, i) for i in range(60)} and len(found) >= 54
+    assert found == {(i, i) for i in range(60)}
     assert decontamination.without_leaks(docs, benchmark).count() == docs.count() - len(found)
 
 
+@pytest.mark.parametrize("share", [0.05, 0.1, 0.2, 0.3])
+def test_no_item_within_the_limit_is_lost(share):
+    items = [prose(random.randint(8, 90)) for _ in range(150)]
+    texts = []
+    for item in items:
+        words = item.split()
+        for _ in range(int(share * len(words))):
+            at = random.randrange(len(words))
+            words[at : at + random.randint(0, 1)] = random.choices(WORDS, k=random.randint(0, 1))
+        texts.append(f"{prose(40)} {' '.join(words)} {prose(40)}")
+    finder = decontamination.LeakFinder(list(enumerate(items)), share, 8)
+    for i, found in enumerate(finder.find(texts)):
+        fewest = decontamination.passage_edits(finder.items[i][1], finder.embedding.words(texts[i].encode()))
+        assert (i, fewest) in {(leak["item_id"], leak["edits"]) for leak in found}
+
+
 def test_passage_edits_is_the_edit_distance():
     for _ in range(100):
         item, region = (np.array(random.choices(range(4), k=random.randint(1, 9)), np.uint64) for _ in range(2))

@@ -9,6 +9,10 @@ hashes a few random steps of the walk; several hashes per walk, over several
 walks, give edited items many chances to meet. Candidates are verified by their
 exact edit distance in words.
 
+Chances alone would lose some items, so short runs of words are looked up as well.
+An item is cut into one run more than it may have edits. An edit changes one run
+at most, so every passage within the limit holds one of them unchanged.
+
 Walks start at every word of a document and cover a window of an item's size.
 Walks that reach the same word in the same step stay together, so they are
 merged as they meet, and the cost per word grows with the square root of the
@@ -27,6 +31,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,6 +46,8 @@ WALKS = 2
 HASHES_PER_WALK = 3
 #: Steps per hash, one from each equal part of the walk.
 SAMPLED_STEPS = 3
+#: Words of the longest runs looked up; few lengths keep the passes over a text few.
+LONGEST_RUN = 8
 #: Bytes of text hashed and words embedded at once, which bounds memory.
 CHUNK = 1 << 20
 PIECE = 1 << 17
@@ -127,6 +134,15 @@ class Embedding:
                 yield key, total ^ (total >> np.uint64(29))
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from every place on."""
+    total = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for i in range(size):
+        total = (total ^ words[i : i + len(total)]) * MIX
+        total ^= total >> np.uint64(32)
+    return total * BASE
+
+
 def passage_edits(item: np.ndarray, region: np.ndarray) -> int:
     """Fewest word edits that turn ``item`` into some passage of ``region``."""
     costs, along = np.zeros(len(region) + 1, np.int64), np.arange(len(region) + 1)
@@ -153,8 +169,14 @@ class LeakFinder:
             for key, values in self.embedding.hashes(padded, [size]):
                 for offset in range(0, len(words) - size + 1, size):
                     entries[key].append((int(values[offset]), len(self.items), offset))
+            runs = int(max_edits * len(words)) + 1
+            length = min(max(1, len(words) // runs), LONGEST_RUN)
+            values = run_hashes(words, length)
+            for offset in (i * len(words) // runs for i in range(runs)):
+                entries[length].append((int(values[offset]), len(self.items), offset))
             self.items.append((item_id, words, set(words.tolist())))
-        self.sizes = sorted({key[1] for key in entries})
+        self.runs = sorted(key for key in entries if isinstance(key, int))
+        self.sizes = sorted({key[1] for key in entries if isinstance(key, tuple)})
         self.overlap = 2 * max((len(words) for _, words, _ in self.items), default=0) + 2 * WINDOWS[-1]
         self.tables = {}
         for key, found in entries.items():
@@ -190,7 +212,8 @@ class LeakFinder:
         words = np.concatenate([*(x[2] for x in batch), np.zeros(1, np.uint64)])
         bounds = np.concatenate(([0], np.cumsum([len(x[2]) for x in batch])))
         candidates = set()
-        for key, values in self.embedding.hashes(words, self.sizes):
+        runs = ((length, run_hashes(words, length)) for length in self.runs)
+        for key, values in chain(self.embedding.hashes(words, self.sizes), runs):
             seen, hashes, found = self.tables[key]
             at = np.flatnonzero(seen[values >> np.uint64(44)])
             low, high = np.searchsorted(hashes, values[at], "left"), np.searchsorted(hashes, values[at], "right")
