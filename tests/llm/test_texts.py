@@ -93,6 +93,21 @@ def test_repeated_passages_match_all_windows(spark):
     assert got == brute_repeats(texts, 100)
 
 
+def test_a_very_common_phrase_does_not_fill_one_shard(spark, monkeypatch):
+    compare, most = repeats.repeated_windows, 100
+
+    def bounded(contexts, *rest):
+        assert len(contexts) <= 3 * most
+        return compare(contexts, *rest)
+
+    monkeypatch.setattr(repeats, "SHARD_CONTEXTS", most)
+    monkeypatch.setattr(repeats, "repeated_windows", bounded)
+    phrase, around = prose(12)[:60], [prose(20) for _ in range(30)]
+    texts = [f"{random.choice(around)[-random.randint(1, 70):]}{phrase}{random.choice(around)[:random.randint(1, 90)]}{prose(9)}" for _ in range(600)]
+    got = {r.doc_id: bytes(r.cut.remaining) for r in repeats.without_repeats(frame(spark, texts)).collect()}
+    assert got == brute_repeats(texts, 100)
+
+
 def test_suffix_arrays_match_sorting():
     for _ in range(200):
         text = np.array([random.randint(1, random.choice([1, 2, 9])) for _ in range(random.randint(0, 50))] + [0])

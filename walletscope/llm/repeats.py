@@ -7,9 +7,13 @@ Suffix arrays are built over shards of bounded size, so equal strings must meet
 in one shard. *Anchors* see to that: in every window of ``length`` bytes the
 short string with the smallest hash is one, which depends on the window's content
 alone, so equal windows have equal anchors. Only anchors that occur more than
-once matter. Around each, the *context* is the part of the text whose windows
-can hold it. Equal contexts need no comparison, as all but the first are
-repeated in full. The different contexts of an anchor go to one shard.
+once matter. The *context* of each is the part of the text that is covered by
+the windows whose anchor it is. Equal contexts need no comparison, as all but the
+first are repeated in full. The different contexts of an anchor go to one shard.
+
+An anchor with very many different contexts, such as a phrase that half of all
+documents hold, would outgrow a shard. Its windows are compared one by one
+instead, as rows that Spark deals out by their content.
 
 A shard's suffixes are sorted by induction: suffixes are classified as larger or
 smaller than the next one, the leftmost-smaller substrings are sorted and named,
@@ -38,6 +42,8 @@ from .storage import free_name, long_text_batches, stored, table
 GRAM = 24
 #: Contexts per shard on average.
 SHARD_CONTEXTS = 10_000
+#: Share of a shard's contexts that one anchor may bring.
+ANCHOR_SHARE = 0.1
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,10 +60,10 @@ def _grams(values: np.ndarray, size: int) -> np.ndarray:
         width *= 2
 
 
-def anchors(text: bytes, length: int) -> np.ndarray:
-    """Places of the anchors of all windows of ``length`` bytes, and their hashes."""
+def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the anchors of all windows of ``length`` bytes, and where the windows of each start and end."""
     if len(text) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     grams = _grams(np.frombuffer(text, np.uint8), GRAM)
     low = np.uint64((1 << 32) - 1)
     # Smallest hash of each window; ties go to the leftmost place, held in the low half.
@@ -68,8 +74,8 @@ def anchors(text: bytes, length: int) -> np.ndarray:
     if window > width:
         least = np.minimum(least[: width - window], least[window - width :])
     places = (least & low).astype(np.int64)
-    places = places[np.concatenate(([True], places[1:] != places[:-1]))]
-    return places, grams[places]
+    starts = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
+    return grams[places[starts]], starts, np.append(starts[1:], len(places)) - 1 + length
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -218,36 +224,72 @@ def _runs(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[heads], starts[np.append(heads[1:], len(starts)) - 1] + length
 
 
+def _common_spans(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Repeated passages around the anchors ``wanted`` (``gram``, ``doc_id``, ``start``, ``end``), found window by window."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.empty((0, 4), np.int64)]
+            for doc_id, text, asked in zip(batch["doc_id"], batch["text"], batch["asked"]):
+                raw = np.frombuffer(text.encode("utf-8"), np.uint8)
+                windows = _grams(raw, length).view(np.int64) if len(raw) >= length else np.empty(0, np.int64)
+                for a in asked:
+                    here = windows[a["start"] : a["end"] - length + 1]
+                    found.append(np.column_stack((np.full(len(here), a["gram"]), here, np.full(len(here), doc_id), a["start"] + np.arange(len(here)))))
+            yield pd.DataFrame(np.concatenate(found), columns=["gram", "window", "doc_id", "start"])
+
+    def unite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            spans = [np.empty((0, 3), np.int64)]
+            for doc_id, starts in zip(batch["doc_id"], batch["starts"]):
+                begin, end = _runs(np.asarray(starts), length)
+                spans.append(np.column_stack((np.full(len(begin), doc_id), begin, end)))
+            yield pd.DataFrame(np.concatenate(spans), columns=["doc_id", "start", "end"])
+
+    asked = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
+    windows = stored(texts.join(asked, "doc_id").mapInPandas(cut, "gram long, window long, doc_id long, start long"), "common-windows")
+    firsts = windows.groupBy("gram", "window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    firsts = stored(firsts.where("n > 1").drop("n"), "first-windows")
+    again = windows.join(firsts, ["gram", "window"]).where(F.struct("doc_id", "start") > F.col("first"))
+    starts = again.groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    return starts.mapInPandas(unite, "doc_id long, start long, end long")
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (bytes) of repeated passages; spans may touch and overlap."""
     long_text_batches()
-    reach = length - GRAM
     known = docs.where("doc_id is not null").select("doc_id", "text")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            grams, places, contexts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+            grams, starts, ends, contexts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
             for text in batch["text"]:
                 raw = (text or "").encode("utf-8")
-                at, hashes = anchors(raw, length)
+                hashes, begin, end = anchors(raw, length)
                 grams.append(hashes)
-                places.append(at)
-                contexts += [xxh3_64_intdigest(raw[max(0, p - reach) : p + length]) for p in at.tolist()]
+                starts.append(begin)
+                ends.append(end)
+                contexts += [xxh3_64_intdigest(raw[a:b]) for a, b in zip(begin.tolist(), end.tolist())]
             yield pd.DataFrame({
                 "gram": np.concatenate(grams).view(np.int64), "context": np.array(contexts, np.uint64).view(np.int64),
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in places[1:]]), "place": np.concatenate(places),
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in starts[1:]]), "start": np.concatenate(starts), "end": np.concatenate(ends),
             })
 
-    found = known.mapInPandas(find, "gram long, context long, doc_id long, place long")
+    found = known.mapInPandas(find, "gram long, context long, doc_id long, start long, end long")
     anchors_seen = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("differ"))
     # Read back from a table, as Spark splits a very common anchor in a join only where no aggregate comes between.
     shared = stored(anchors_seen.where("n > 1").select("gram", "differ"), "repeated-anchors")
     hits = stored(found.join(shared, "gram"), "shared-anchors")
-    firsts = stored(hits.groupBy("gram", "context", "differ").agg(F.min(F.struct("doc_id", "place")).alias("first")), "first-contexts")
-    copies = hits.join(firsts.select("gram", "context", "first"), ["gram", "context"]).where(F.struct("doc_id", "place") != F.col("first"))
-    whole = copies.select("doc_id", F.greatest(F.col("place") - reach, F.lit(0)).alias("start"), (F.col("place") + length).alias("end"))
+    firsts = stored(hits.groupBy("gram", "context", "differ").agg(F.min(F.struct("doc_id", "start", "end")).alias("first")), "first-contexts")
+    copies = hits.join(firsts.select("gram", "context", "first"), ["gram", "context"]).where(F.struct("doc_id", "start", "end") != F.col("first"))
+    whole = copies.select("doc_id", "start", "end")
 
     wanted = firsts.where("differ").select("gram", "first.*")
+    common = stored(wanted.groupBy("gram").count().where(F.col("count") > ANCHOR_SHARE * SHARD_CONTEXTS).select("gram"), "common-anchors")
+    contexts = known.where("text is not null")
+    if not common.isEmpty():
+        whole = whole.unionByName(_common_spans(contexts, wanted.join(common, "gram"), length))
+        wanted = wanted.join(common, "gram", "left_anti")
     shards = 1 + wanted.count() // SHARD_CONTEXTS
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -255,8 +297,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             rows = []
             for doc_id, text, asked in zip(batch["doc_id"], batch["text"], batch["asked"]):
                 raw = text.encode("utf-8")
-                spans = [(a["gram"], max(0, a["place"] - reach), a["place"] + length) for a in asked]
-                rows += [(gram % shards, doc_id, start, raw[start:end]) for gram, start, end in spans]
+                rows += [(a["gram"] % shards, doc_id, a["start"], raw[a["start"] : a["end"]]) for a in asked]
             yield pd.DataFrame(rows, columns=["shard", "doc_id", "start", "bytes"])
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
@@ -269,8 +310,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         shift = starts[owner] - bounds[owner]
         return pd.DataFrame({"doc_id": ids[owner], "start": begin + shift, "end": end - 1 + length + shift})
 
-    asked = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "place")).alias("asked"))
-    contexts = known.where("text is not null")
+    asked = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
     pieces = contexts.join(asked, "doc_id").mapInPandas(cut, "shard long, doc_id long, start long, bytes binary")
     partly = pieces.groupBy("shard").applyInPandas(compare, "doc_id long, start long, end long")
     return whole.unionByName(partly)
