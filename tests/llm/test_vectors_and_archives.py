@@ -23,6 +23,22 @@ def test_top_k_matches_all_pairs(spark):
     assert got == wanted
 
 
+def test_repeated_rows_lose_no_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD", 60)
+    draw = np.random.default_rng(6)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(draw.normal(size=(300, 8)))]
+    rows += [rows[50]] * 2 + [rows[100], rows[7], rows[8]]  # repeated as they are
+    rows += [(100, rows[9][1]), (150, rows[10][1]), (11, rows[12][1])]  # one id, different vectors
+    got = [tuple(r) for r in topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, 5).collect()]
+    whole = [(i, [math.floor(256 * x) for x in v]) for i, v in rows]
+    wanted = []
+    for q in range(0, 300, 50):
+        asked = [v for i, v in whole if i == q]
+        scores = sorted((-max(sum(a * b for a, b in zip(mine, v)) for mine in asked), i) for i, v in whole if i != q)
+        wanted += [(q, n, i, -s) for n, (s, i) in enumerate(scores[:5], 1)]
+    assert sorted(got) == wanted
+
+
 def test_search_of_an_empty_table(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert topk.top_k(vectors, F.col("vec_id") % 50 == 0, 5).count() == 0
