@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 
-from walletscope.operators import financials, flows, reports, share_model, wallet
+from walletscope.operators import financials, flows, portfolio, reports, share_model, wallet
 
 DAY = dt.date(2026, 1, 5)
 
@@ -104,3 +104,12 @@ def test_backfill_keeps_the_year_of_the_figures(spark):
     assert rows(got, "entity_name", "fiscal_year") == [
         ("A", 2024, 2024.0, False, 2024), ("A", 2025, 7.0, True, 2024), ("B", 2025, 2025.0, False, 2025), ("C", 2024, 2024.0, False, 2024),
     ]
+
+
+def test_client_rollup_of_computable_targets(spark):
+    predictions = spark.createDataFrame(
+        [("A", 1e6, 4.0, 3.0), ("A", 1e6, 0.0, -1.0), ("B", 1e6, None, None)],
+        "entity_name string, internal_zar double, wallet_zar_m double, gap_zar_m double",
+    )
+    assert rows(portfolio.client_rollup(predictions), "entity_name") == [("A", 1, 1.0, 4.0, 3.0, 25.0), ("B", 0, None, None, None, None)]
+    assert rows(portfolio.client_rollup(predictions, computable_only=True), "entity_name") == [("A", 2, 2.0, 4.0, 2.0, 50.0)]

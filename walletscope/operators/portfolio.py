@@ -22,18 +22,22 @@ def _valid():
     return F.col("wallet_zar_m").isNotNull() & (F.col("wallet_zar_m") > 0) & F.col("gap_zar_m").isNotNull()
 
 
-def client_rollup(predictions: DataFrame) -> DataFrame:
+def client_rollup(predictions: DataFrame, computable_only: bool = False) -> DataFrame:
     """Per client: summed flow, wallet and gap over valid targets, and the blended share.
 
     A client with no valid target keeps its row with NULL sums and ``n_valid`` 0.
+    With ``computable_only``, every target with a wallet and a gap is valid, also a
+    wallet of 0, and clients with no valid target are left out.
     """
-    v = _valid()
+    v = F.col("wallet_zar_m").isNotNull() & F.col("gap_zar_m").isNotNull() if computable_only else _valid()
     agg = predictions.filter(F.col("entity_name").isNotNull()).groupBy("entity_name").agg(
         F.count_if(v).cast("bigint").alias("n_valid"),
         F.sum(F.when(v, F.col("internal_zar") / MILLION)).alias("internal_zar_m"),
         F.sum(F.when(v, F.col("wallet_zar_m"))).alias("wallet_zar_m"),
         F.sum(F.when(v, F.col("gap_zar_m"))).alias("gap_zar_m"),
     )
+    if computable_only:
+        agg = agg.filter(F.col("n_valid") > 0)
     return agg.withColumn(
         "blended_share_pct", F.lit(100.0) * safe_div(F.col("internal_zar_m"), F.col("wallet_zar_m"))
     )
