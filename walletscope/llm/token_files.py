@@ -18,9 +18,6 @@ makes empty files; only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
-import os
-import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,59 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import long_text_batches, new_folder, table
+from .vocabulary import encoder, vocabulary_json
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 SCHEMA = "part int, chunk int, ids_before long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 
-#: A word with the white space before it. Vocabularies that split texts before a space
-#: encode such units independently, so each distinct one is encoded once.
-UNIT = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+$")
-OTHER_SPACE = re.compile(r"[^\S \t\n\r\f\v]")
-KEPT_UNITS = 400_000
-
-
-class UnitEncoder:
-    """Encodes texts with a byte-level vocabulary, remembering the ids of their words."""
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task per core runs already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # Byte-level pieces are written with one character per byte.
-        sizes = {i: len(piece) for piece, i in self.tokenizer.get_vocab().items()}
-        self.sizes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, units: list[str]) -> None:
-        """Encode new units: those that begin with white space in one go, as they don't touch each other."""
-        apart = [u for u in units if u[0] in " \t\n\r\f\v" and u[-1] not in " \t\n\r\f\v"]
-        self.known.update((u, self._ids(u).tobytes()) for u in set(units).difference(apart))
-        ids = self._ids("".join(apart))
-        ends = np.cumsum([len(u.encode("utf-8")) for u in apart])
-        cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * 4
-        raw, at = ids.tobytes(), 0
-        for unit, cut in zip(apart, cuts.tolist()):
-            self.known[unit] = raw[at:cut]
-            at = cut
-
-    def encode(self, text: str) -> np.ndarray:
-        if OTHER_SPACE.search(text) or any(s in text for s in self.special):
-            return self._ids(text)  # words are not independent here
-        units, known = UNIT.findall(text), self.known
-        new = set(units).difference(known)
-        if new:
-            if len(known) > KEPT_UNITS:
-                known.clear()
-                new = set(units)
-            self._learn(list(new))
-        return np.frombuffer(b"".join(map(known.__getitem__, units)), "<u4")
-
 
 def pack(ids: np.ndarray) -> bytes:
     """One block: number of ids, number of planes, each plane's size, and the planes."""
@@ -109,7 +59,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     long_text_batches()
 
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = UnitEncoder(tokenizer_json), TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer_json), TaskContext.get().partitionId()
         number, before, doc_ids, ids, size = 0, 0, [], [], 0
 
         def chunk() -> pd.DataFrame:
@@ -120,7 +70,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 doc_ids.append(None if doc_id is pd.NA else int(doc_id))
-                ids.append(np.append(encoder.encode(text or ""), np.uint32(end_id)))
+                ids.append(np.append(encode(text or ""), np.uint32(end_id)))
                 size += len(ids[-1])
                 if size >= CHUNK_IDS:
                     yield chunk()
@@ -156,10 +106,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def token_file_report(spark: SparkSession, root: str, tokenizer_path: str | None = None, end_id: int = 2) -> DataFrame:
     """Write all documents as token files, and report what is read back per document."""
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        tokenizer_json = file.read()
     folder = new_folder(spark, "token-files")
-    write_token_files(table(spark, root, "documents"), folder, tokenizer_json, end_id)
+    write_token_files(table(spark, root, "documents"), folder, vocabulary_json(tokenizer_path), end_id)
     read = read_token_files(spark, folder)
     return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
