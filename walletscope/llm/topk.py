@@ -35,10 +35,10 @@ SHARD = 8192
 BATCH = 1024
 
 
-def impacts(vectors: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` and ``impacts`` (whole numbers) of vectors that can take part."""
+def impacts(vectors: DataFrame, scale: int, *kept: str) -> DataFrame:
+    """``vec_id``, ``impacts`` (whole numbers) and columns ``kept`` of vectors that can take part."""
     usable = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall("embedding", _finite)
-    return vectors.where(usable).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("impacts"))
+    return vectors.where(usable).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("impacts"), *kept)
 
 
 def _finite(x: Column) -> Column:
