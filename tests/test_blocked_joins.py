@@ -69,6 +69,25 @@ def test_link_entities_equals_brute_force(spark):
     assert got == link_brute_force(questions, NAMES)
 
 
+def test_names_in_long_questions_and_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(qs, "NAMES_PER_BLOCK", 40)
+    monkeypatch.setattr(qs, "CHARS_PER_CHUNK", 3000)
+    rng = random.Random(3)
+    names = sorted({" ".join("".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(3)).title() for _ in range(300)})
+    questions = [(i, "".join(rng.choices("abc  ", k=rng.choice([5, 60, 2000])))) for i in range(80)]
+    q = spark.createDataFrame(questions + [(None, None), (99, None)], "question_id long, text string")
+    n = spark.createDataFrame([(x,) for x in names], "entity_name string")
+    got = {r.question_id: r.entity_name for r in qs.link_entities(q, n).collect()}
+    assert got == link_brute_force(questions, names)
+
+
+def test_claims_too_large_to_represent_are_not_verified(spark):
+    note = f"Revenue of R{'9' * 400}m, a share of {'8' * 320}% and a gap of R5.0m."  # made up for the test
+    answers = spark.createDataFrame([(1, "q", note)], "doc_id long, question string, text string")
+    facts = spark.createDataFrame([("money", 5.0), ("percent", 8.0)], "kind string, value double")
+    assert sorted(r.verified for r in nt.verify_pool_claims(answers, facts).collect()) == [False, False, True]
+
+
 def test_candidates_per_claim_do_not_grow_with_facts(spark):
     """Buckets hold their ends only, so a hundred times the facts give no more rows to compare in a bucket."""
     def ends(n):

@@ -151,7 +151,8 @@ def matches_any(claims: DataFrame, facts: DataFrame, claim_key, on=("kind",)) ->
     v = F.col("value")
     # The tolerance is relative to the fact, which may be the larger of the two; a little room for rounding.
     reach = F.greatest(F.abs(v) * F.lit(REL_TOLERANCE / (1 - REL_TOLERANCE)), F.lit(ABS_TOLERANCE)) * F.lit(1.000001)
-    asked = claims.where(v.isNotNull()).withColumn("_bucket", F.explode(F.sequence(_bucket(v - reach), _bucket(v + reach))))
+    # A number too large for a double is close to no fact.
+    asked = claims.where(v.isNotNull() & (F.abs(v) + reach < float("inf"))).withColumn("_bucket", F.explode(F.sequence(_bucket(v - reach), _bucket(v + reach))))
     ends = _bucket_ends(facts, on).select(*on, "_bucket", "_low", "_high")
     return asked.join(ends, [*on, "_bucket"]).filter(close(v, F.col("_low")) | close(v, F.col("_high"))).select(*claim_key).distinct()
 

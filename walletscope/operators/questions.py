@@ -1,13 +1,15 @@
 """Analyst question log: client linking, intent tagging and answers from the portfolio views.
 
 Linking avoids comparing every question with every client name. The
-word rule is an equi-join of question tokens with name words; the
-whole-name rule joins each question's short substrings with the first
-characters of each name, and only those candidates are tested with ``contains``.
+word rule is an equi-join of question tokens with name words; for the
+whole-name rule an automaton finds all names of a block in one pass over each
+question, so time grows with the length of the questions, not with its square.
 """
 
 from __future__ import annotations
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,11 @@ from ..functions import format_rand
 # words shorter than three letters are ignored too.
 NAME_STOP_WORDS = ("holdings", "group", "limited", "ltd", "corporation")
 MIN_NAME_WORD = 3
-NAME_HEAD = 8
+# Names per automaton, and characters of questions it reads in one task.
+NAMES_PER_BLOCK = 50_000
+CHARS_PER_CHUNK = 1 << 22
+# Clients that an answer lists at most.
+MAX_LISTED = 50
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 # Intent rules, tried in order: name, scope and phrases. A phrase is a group of word
@@ -46,6 +52,39 @@ def _longest() -> Column:
     return F.min(F.struct((-F.length("entity_name")).alias("_neg_len"), F.col("entity_name")))
 
 
+def _longest_name_inside(texts: pd.DataFrame, names: pd.DataFrame) -> pd.DataFrame:
+    """Per question the longest of ``names`` that stands in it as a whole, ties alphabetical."""
+    automaton = ahocorasick.Automaton()
+    for name, lower in zip(names["entity_name"], names["_lname"]):
+        automaton.add_word(lower, min((-len(name), name), automaton.get(lower, (0, ""))))
+    found = []
+    if len(automaton):
+        automaton.make_automaton()
+        for question, text in zip(texts["question_id"], texts["_q"]):
+            best = min((name for _, name in automaton.iter(text)), default=None)
+            if best:
+                found.append((question, best[1]))
+    return pd.DataFrame(found, columns=["question_id", "entity_name"])
+
+
+def _named_in_full(questions: DataFrame, names: DataFrame) -> DataFrame:
+    """Questions that hold a whole name. Blocks of names meet chunks of questions, both of bounded size."""
+    texts = questions.where(F.col("_q") != "")
+    sizes = texts.agg(F.sum(F.length("_q")).alias("chars")).crossJoin(names.agg(F.count(F.lit(1)).alias("names"))).first()
+    blocks, chunks = 1 + sizes.names // NAMES_PER_BLOCK, 1 + (sizes.chars or 0) // CHARS_PER_CHUNK
+
+    def dealt(value: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(parts)).cast("int")
+
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    left = texts.select("question_id", "_q", dealt("question_id", chunks).alias("_chunk"), every(blocks).alias("_block"))
+    right = names.where(F.col("_lname") != "").select("entity_name", "_lname", dealt("_lname", blocks).alias("_block"), every(chunks).alias("_chunk"))
+    cell = ["_block", "_chunk"]
+    return left.groupBy(cell).cogroup(right.groupBy(cell)).applyInPandas(_longest_name_inside, "question_id long, entity_name string")
+
+
 def link_entities(questions: DataFrame, names: DataFrame) -> DataFrame:
     """The client each question is about: whole name contained, or a distinctive name word as a token.
 
@@ -64,16 +103,7 @@ def link_entities(questions: DataFrame, names: DataFrame) -> DataFrame:
     best_of_word = words.groupBy("_w").agg(_longest().alias("_b")).select("_w", F.col("_b.entity_name").alias("entity_name"))
     by_word = tokens.join(best_of_word, "_w").select("question_id", "entity_name")
 
-    # Names are found by their first characters; short names have shorter keys of their own.
-    size = F.least(F.length("_lname"), F.lit(NAME_HEAD))
-    heads = names.filter(F.length("_lname") > 0).select("entity_name", "_lname", F.substring(F.col("_lname"), F.lit(1), size).alias("_h"))
-    starts = q.select("question_id", "_q", F.explode(F.sequence(F.lit(1), F.greatest(F.length("_q"), F.lit(1)))).alias("_i"))
-    sizes = F.explode(F.sequence(F.lit(1), F.lit(NAME_HEAD))).alias("_k")
-    grams = starts.select("question_id", "_q", "_i", sizes).select(
-        "question_id", "_q", F.substring(F.col("_q"), F.col("_i"), F.col("_k")).alias("_h")
-    ).distinct()
-    by_name = grams.join(heads, "_h").filter(F.col("_q").contains(F.col("_lname"))).select("question_id", "entity_name")
-
+    by_name = _named_in_full(q, names)
     matches = by_word.unionByName(by_name).distinct()
     best = matches.groupBy("question_id").agg(_longest().alias("_b"))
     return best.select("question_id", F.col("_b.entity_name").alias("entity_name"))
@@ -120,16 +150,15 @@ def answer_questions(tagged: DataFrame, top: DataFrame, narratives: DataFrame, p
     """Answer each tagged question from the matching portfolio view; the rest are escalated.
 
     A ``top N`` question joins the first N ranks of the opportunity ranking
-    (ranks generated per question, then an equi-join on rank). N is limited to
-    the number of ranked clients first.
+    (ranks generated per question, then an equi-join on rank). An answer lists
+    at most ``MAX_LISTED`` clients and says how many were asked for.
     """
     deepest = F.broadcast(top.agg(F.coalesce(F.max("rank"), F.lit(1)).alias("_last")))
     limited = F.least(F.col("top_n"), F.col("_last")).cast("int").alias("top_n")
     base = tagged.crossJoin(deepest).select("question_id", "entity_name", "intent", limited)
 
-    wanted = base.filter(F.col("intent") == "top_opportunities").select(
-        "question_id", F.explode(F.sequence(F.lit(1), F.greatest(F.col("top_n"), F.lit(1)))).alias("rank")
-    )
+    listed = F.least(F.greatest(F.col("top_n"), F.lit(1)), F.lit(MAX_LISTED))
+    wanted = base.filter(F.col("intent") == "top_opportunities").select("question_id", F.explode(F.sequence(F.lit(1), listed)).alias("rank"))
     ranked = wanted.join(top.select("rank", "entity_name", "gap_zar_m"), "rank").select(
         "question_id", F.struct("rank", "entity_name", format_rand(F.col("gap_zar_m")).alias("gap")).alias("_r")
     )
@@ -169,10 +198,11 @@ def answer_questions(tagged: DataFrame, top: DataFrame, narratives: DataFrame, p
         .join(drv, "entity_name", "left").join(ld, "entity_name", "left")
     )
     i = F.col("intent")
+    cut = F.when(F.col("top_n") > MAX_LISTED, F.format_string(f" These are the first {MAX_LISTED} of %d.", F.col("top_n"))).otherwise("")
     answer = (
         F.when(i == "help", F.lit("Ask for a client summary, the model prediction, top opportunities, "
                                    "the pillar to lead with, benchmark reliability or anomalies."))
-        .when(i == "top_opportunities", F.coalesce("_top", F.lit("No predictions are available.")))
+        .when(i == "top_opportunities", F.coalesce(F.concat(F.col("_top"), cut), F.lit("No predictions are available.")))
         .when(i == "model_prediction", F.col("_nar"))
         .when(i == "reliability", F.col("_rel"))
         .when(i == "gap_explanation", F.col("_drv"))
