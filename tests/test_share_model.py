@@ -33,7 +33,7 @@ def coordinate_descent(Z, y, l1, l2, iters=200000, tol=1e-15):
 def standardise(X):
     mu = X.mean(axis=0)
     sd = X.std(axis=0)
-    sd = np.where(sd > 1e-12, sd, 1.0)
+    sd = np.where(np.ptp(X, axis=0) > 0, sd, 1.0)
     return mu, sd
 
 
@@ -102,6 +102,27 @@ def test_holdout_matches_refit_per_fold(spark, rows_df):
         assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-9), k
 
 
+def test_a_feature_that_hardly_varies_without_one_client_still_counts(spark):
+    """Made up so that all clients but Z lie within a millionth of its distance from them."""
+    rng = np.random.default_rng(2)
+    rows = [("revenue", c, 2024 + k, 7.0e5 + rng.normal(), float(rng.integers(1, 9)), None, rng.normal() / 50) for c in "ABCDE" for k in range(3)]
+    rows += [("revenue", "Z", 2024, 9.0e11, 4.0, None, 0.01), ("revenue", "Z", 2025, 8.0e11, 5.0, None, 0.03)]
+    rows += [("trade_payables", c, 2024, 5.0 if c != "Q" else 6.0, x, None, y) for c, x, y in (("O", 1.0, 0.1), ("P", 2.0, 0.3), ("Q", 4.0, 0.2), ("R", 3.0, 0.4))]
+    df = spark.createDataFrame(rows, "target string, entity_name string, year int, x1 double, x2 double, x3 double, label double")
+    got = {(r.target, r.alpha, r.l1_ratio, r.entity_name, r.year): r.prediction for r in sm.group_holdout_predictions(df, GRID).collect()}
+    want = brute_force(rows, GRID)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-4, abs=1e-6), k
+    sse = {k[:3]: 0.0 for k in want}
+    for r in rows:
+        for k in sse:
+            if k[0] == r[0]:
+                sse[k] += (got[(*k, r[1], r[2])] - r[6]) ** 2
+    for m in sm.holdout_metrics(df, GRID).collect():
+        n = sum(r[0] == m.target for r in rows)
+        assert m.mse == pytest.approx(sse[m.target, m.alpha, m.l1_ratio] / n, rel=1e-6)
+
+
 def test_single_client_target_is_skipped(spark, rows_df):
     targets = {r.target for r in sm.group_holdout_predictions(rows_df, GRID).collect()}
     assert "cost_of_sales" not in targets
@@ -120,7 +141,7 @@ def test_own_labels_never_reach_own_prediction(spark, rows_df):
 
 
 def test_fit_reaches_objective_minimum(spark, rows_df):
-    metrics = sm.holdout_metrics(sm.group_holdout_predictions(rows_df, GRID))
+    metrics = sm.holdout_metrics(rows_df, GRID)
     chosen = {r.target: r for r in metrics.filter("chosen").collect()}
     models = {r.target: r for r in sm.fit_share_models(rows_df, metrics).collect()}
     for target, m in models.items():
@@ -147,7 +168,7 @@ def test_fit_reaches_objective_minimum(spark, rows_df):
 
 def test_pooled_r2_and_choice(spark, rows_df):
     preds = sm.group_holdout_predictions(rows_df, GRID).collect()
-    metrics = {(r.target, r.alpha, r.l1_ratio): r for r in sm.holdout_metrics(sm.group_holdout_predictions(rows_df, GRID)).collect()}
+    metrics = {(r.target, r.alpha, r.l1_ratio): r for r in sm.holdout_metrics(rows_df, GRID).collect()}
     for key, m in metrics.items():
         ps = [r for r in preds if (r.target, r.alpha, r.l1_ratio) == key]
         y = np.array([r.label for r in ps])

@@ -14,7 +14,12 @@ each client's sufficient statistics (count, sums, cross-products of
 globally standardised features and centred labels) are aggregated once;
 a fold's training statistics are the totals minus the held-out client's.
 Every (target, fold, setting) problem is then solved exactly on executors
-(see ``elastic_net``), and held-out predictions are a join back to the rows.
+(see ``elastic_net``). A client's squared error is a quadratic form of its own
+sums, so choosing a setting needs no prediction of single rows.
+
+Which features are constant in a fold follows from its smallest and largest
+values. Where one client holds nearly all variation of a feature, subtracting its
+sums would leave rounding errors; the sums of such folds are taken anew.
 """
 
 from __future__ import annotations
@@ -180,19 +185,23 @@ def _global_standardise(rows: DataFrame) -> DataFrame:
 
 MOMENT_COLS = (
     ["n"] + [f"s{i}" for i in range(MAX_FEATURES)]
-    + [f"s{i}{j}" for i, j in PAIRS] + [f"sy{i}" for i in range(MAX_FEATURES)] + ["sy"]
+    + [f"s{i}{j}" for i, j in PAIRS] + [f"sy{i}" for i in range(MAX_FEATURES)] + ["sy", "syy"]
 )
 
 
-def _moment_aggs():
+def _moment_aggs(feature=lambda i: F.col(f"_g{i}")):
     aggs = [F.count(F.lit(1)).cast("double").alias("n")]
-    aggs += [F.sum(f"_g{i}").alias(f"s{i}") for i in range(MAX_FEATURES)]
-    aggs += [F.sum(F.col(f"_g{i}") * F.col(f"_g{j}")).alias(f"s{i}{j}") for i, j in PAIRS]
-    aggs += [F.sum(F.col(f"_g{i}") * F.col("_yc")).alias(f"sy{i}") for i in range(MAX_FEATURES)]
-    aggs += [F.sum("_yc").alias("sy")]
+    aggs += [F.sum(feature(i)).alias(f"s{i}") for i in range(MAX_FEATURES)]
+    aggs += [F.sum(feature(i) * feature(j)).alias(f"s{i}{j}") for i, j in PAIRS]
+    aggs += [F.sum(feature(i) * F.col("_yc")).alias(f"sy{i}") for i in range(MAX_FEATURES)]
+    aggs += [F.sum("_yc").alias("sy"), F.sum(F.col("_yc") ** 2).alias("syy")]
     return aggs
 
 
+def _range_aggs():
+    return [f(f"_g{i}").alias(f"{name}{i}") for i in range(MAX_FEATURES) for name, f in (("lo", F.min), ("hi", F.max))]
+
+
 SOLUTION_SCHEMA = T.StructType(
     [
         T.StructField("target", T.StringType()),
@@ -204,28 +213,33 @@ SOLUTION_SCHEMA = T.StructType(
     + [T.StructField(f"sd{i}", T.DoubleType()) for i in range(MAX_FEATURES)]
     + [T.StructField(f"w{i}", T.DoubleType()) for i in range(MAX_FEATURES)]
     + [T.StructField("b", T.DoubleType()), T.StructField("usable_mask", T.IntegerType())]
+    + [T.StructField("n_out", T.DoubleType()), T.StructField("sse", T.DoubleType())]
 )
 
-CONSTANT_VARIANCE = 1e-12
+def _sums(pdf: pd.DataFrame, prefix: str = "") -> tuple[np.ndarray, ...]:
+    """Count, feature sums, cross-products, products with the label, label sum and label squares."""
+    S = np.zeros((len(pdf), MAX_FEATURES, MAX_FEATURES))
+    for i, j in PAIRS:
+        S[:, i, j] = S[:, j, i] = pdf[f"{prefix}s{i}{j}"].to_numpy(float)
+    s, sy = (np.stack([pdf[f"{prefix}{c}{i}"].to_numpy(float) for i in range(MAX_FEATURES)], axis=1) for c in ("s", "sy"))
+    return pdf[f"{prefix}n"].to_numpy(float), s, S, sy, pdf[f"{prefix}sy"].to_numpy(float), pdf[f"{prefix}syy"].to_numpy(float)
 
 
 def solve_moment_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Solve a batch of elastic-net problems given their training-fold moments."""
+    """Solve a batch of elastic-net problems given their training-fold moments.
+
+    Moments are of features less ``lo`` in units of ``unit``. Where the sums of a held-out
+    client are given (``out_``), its squared error follows from them.
+    """
     p = MAX_FEATURES
-    n = pdf["n"].to_numpy(float)
-    s = np.stack([pdf[f"s{i}"].to_numpy(float) for i in range(p)], axis=1)
-    S = np.zeros((len(pdf), p, p))
-    for i, j in PAIRS:
-        S[:, i, j] = S[:, j, i] = pdf[f"s{i}{j}"].to_numpy(float)
-    sy_vec = np.stack([pdf[f"sy{i}"].to_numpy(float) for i in range(p)], axis=1)
-    sy = pdf["sy"].to_numpy(float)
-    nfeat = pdf["n_features"].to_numpy(int)
+    n, s, S, sy_vec, sy, _ = _sums(pdf)
+    lo, hi, shift, unit = (np.stack([pdf[f"{c}{i}"].to_numpy(float) for i in range(p)], axis=1) for c in ("lo", "hi", "shift", "unit"))
     mu = s / n[:, None]
     ybar = sy / n
     cov = S / n[:, None, None] - mu[:, :, None] * mu[:, None, :]
-    var = np.clip(np.diagonal(cov, axis1=1, axis2=2), 0.0, None)
-    usable = (var > CONSTANT_VARIANCE) & (np.arange(p)[None, :] < nfeat[:, None])
-    sd = np.where(usable, np.sqrt(var), 1.0)
+    var = np.diagonal(cov, axis1=1, axis2=2)
+    usable = (hi > lo) & (var > 0) & (np.arange(p)[None, :] < pdf["n_features"].to_numpy(int)[:, None])
+    sd = np.sqrt(np.where(usable, var, 1.0))
     Q = cov / (sd[:, :, None] * sd[:, None, :])
     q = (sy_vec / n[:, None] - mu * ybar[:, None]) / sd
     Q = np.where(usable[:, :, None] & usable[:, None, :], Q, 0.0)
@@ -233,6 +247,7 @@ def solve_moment_batch(pdf: pd.DataFrame) -> pd.DataFrame:
     a = pdf["alpha"].to_numpy(float)
     r = pdf["l1_ratio"].to_numpy(float)
     w = solve_batch(Q, q, a * r, a * (1.0 - r), usable)
+    mu, sd = shift + unit * mu, np.where(usable, unit * sd, 1.0)
     out = pd.DataFrame({
         "target": pdf["target"].to_numpy(), "entity_name": pdf["entity_name"].to_numpy(),
         "alpha": a, "l1_ratio": r,
@@ -243,6 +258,14 @@ def solve_moment_batch(pdf: pd.DataFrame) -> pd.DataFrame:
         out[f"w{i}"] = w[:, i]
     out["b"] = ybar
     out["usable_mask"] = (usable * (1 << np.arange(p))[None, :]).sum(axis=1).astype("int32")
+    out["n_out"], out["sse"] = np.nan, np.nan
+    if "out_n" in pdf:
+        m, t, T, ty, y, yy = _sums(pdf, "out_")
+        v = w / sd
+        c = ybar - (v * mu).sum(axis=1)  # a prediction is c + v . features
+        out["n_out"] = m
+        out["sse"] = np.maximum(
+            yy + m * c * c + np.einsum("bi,bij,bj->b", v, T, v) + 2 * c * (v * t).sum(axis=1) - 2 * c * y - 2 * (v * ty).sum(axis=1), 0.0)
     return out
 
 
@@ -276,41 +299,90 @@ def _prediction():
     return F.col("_ybar") + F.col("b") + z
 
 
-def group_holdout_predictions(rows: DataFrame, grid: ModelGrid = ModelGrid()) -> DataFrame:
-    """Held-out prediction of every training row, per target and grid setting.
+# A fold's sums are taken anew if a feature varies so much less in it than over all rows.
+# With three clients or more, that happens only without the one client that lies apart,
+# so a target has at most one such fold per feature; with two clients it has two folds at all.
+NARROW_RANGE = 1e-3
 
-    Each prediction comes from the model fitted without the row's client;
-    a client's own labels never reach its prediction.
+
+def _standardised(rows: DataFrame) -> DataFrame:
+    return _global_standardise(_eligible(rows)).withColumn("n_features", _n_features())
+
+
+def client_sums(rows: DataFrame) -> DataFrame:
+    """What validation needs of each (target, client): sums and feature ranges.
+
+    Many steps read it, so store it before passing it on.
     """
-    std = _global_standardise(_eligible(rows)).withColumn("n_features", _n_features())
-    per_client = std.groupBy("target", "entity_name", "n_features").agg(*_moment_aggs())
-    totals = per_client.groupBy("target").agg(*[F.sum(c).alias(f"_t_{c}") for c in MOMENT_COLS])
-    folds = per_client.join(F.broadcast(totals), "target").select(
+    std = _standardised(rows)
+    return std.groupBy("target", "entity_name", "n_features").agg(*_moment_aggs(), *_range_aggs())
+
+
+def _folds(rows: DataFrame, per_client: DataFrame) -> DataFrame:
+    """Training sums and feature ranges of every (target, held-out client), beside that client's own sums."""
+    features = range(MAX_FEATURES)
+
+    def end(i, name, f, others=False):
+        """The most extreme value of a feature and its client, or the most extreme one of the other clients."""
+        if others:
+            return f(F.when(F.col("entity_name") != F.col(f"_{name}{i}.c"), F.col(f"{name}{i}"))).alias(f"_next_{name}{i}")
+        return f(F.struct(F.col(f"{name}{i}").alias("v"), F.col("entity_name").alias("c"))).alias(f"_{name}{i}")
+
+    ends = [(i, name, f) for i in features for name, f in (("lo", F.min), ("hi", F.max))]
+    totals = per_client.groupBy("target").agg(*[F.sum(c).alias(f"_t_{c}") for c in MOMENT_COLS], *[end(*e) for e in ends])
+    with_totals = per_client.join(F.broadcast(totals), "target")  # a row per target
+    runners_up = with_totals.groupBy("target").agg(*[end(*e, others=True) for e in ends])
+    folds = with_totals.join(F.broadcast(runners_up), "target").select(
         "target", "entity_name", "n_features",
-        *[(F.col(f"_t_{c}") - F.col(c)).alias(c) for c in MOMENT_COLS],
+        *[(F.col(f"_t_{c}") - F.col(c)).alias(c) for c in MOMENT_COLS], *[F.col(c).alias(f"out_{c}") for c in MOMENT_COLS],
+        *[F.when(F.col("entity_name") == F.col(f"_{name}{i}.c"), F.col(f"_next_{name}{i}")).otherwise(F.col(f"_{name}{i}.v")).alias(f"{name}{i}")
+          for i, name, _ in ends],
     )
-    problems = folds.select("*", F.explode(_grid(grid)).alias("_hp")).select(
-        "*", F.col("_hp.alpha").alias("alpha"), F.col("_hp.l1_ratio").alias("l1_ratio")
-    ).drop("_hp")
-    solutions = _solve(problems)
-    j = std.join(solutions, ["target", "entity_name"], "inner")
+    width = [F.col(f"hi{i}") - F.col(f"lo{i}") for i in features]
+    narrow = F.greatest(*[(w > 0) & (w < NARROW_RANGE) for w in width])
+    units = [F.when(w > 0, w).otherwise(F.lit(1.0)).alias(f"unit{i}") for i, w in enumerate(width)]
+    own = folds.where(narrow).select("target", F.col("entity_name").alias("_held_out"), *[F.col(f"lo{i}").alias(f"shift{i}") for i in features], *units)
+    plain = {**{f"shift{i}": F.lit(0.0) for i in features}, **{f"unit{i}": F.lit(1.0) for i in features}, **{c: F.col(c) for c in MOMENT_COLS}}
+    if not own.take(1):
+        return folds.withColumns(plain)
+    anew = _standardised(rows).join(F.broadcast(own), "target").where(F.col("entity_name") != F.col("_held_out")).groupBy(
+        "target", F.col("_held_out").alias("entity_name"), *[f"{c}{i}" for c in ("shift", "unit") for i in features]
+    ).agg(*_moment_aggs(lambda i: (F.col(f"_g{i}") - F.col(f"shift{i}")) / F.col(f"unit{i}")))
+    anew = anew.select("target", "entity_name", F.struct(*[c for c in anew.columns if c not in ("target", "entity_name")]).alias("_anew"))
+    kept = [c for c in folds.columns if c not in plain]
+    return folds.join(F.broadcast(anew), ["target", "entity_name"], "left").select(
+        *kept, *[F.coalesce(F.col(f"_anew.{c}"), value).alias(c) for c, value in plain.items()])
+
+
+def _fold_solutions(rows: DataFrame, sums: DataFrame, grid: ModelGrid) -> DataFrame:
+    settings = F.explode(_grid(grid)).alias("_hp")
+    problems = _folds(rows, sums).select("*", settings).select("*", F.col("_hp.alpha").alias("alpha"), F.col("_hp.l1_ratio").alias("l1_ratio")).drop("_hp")
+    return _solve(problems)
+
+
+def group_holdout_predictions(rows: DataFrame, grid: ModelGrid = ModelGrid(), sums: DataFrame | None = None) -> DataFrame:
+    """Held-out prediction of every training row, per target and grid setting; ``sums`` are its stored ``client_sums``.
+
+    Each prediction comes from the model fitted without the row's client;
+    a client's own labels never reach its prediction.
+    """
+    solutions = _fold_solutions(rows, sums or client_sums(rows), grid)
+    j = _standardised(rows).join(solutions, ["target", "entity_name"], "inner")
     return j.select(
         "target", "alpha", "l1_ratio", "entity_name", "year", "label", _prediction().alias("prediction")
     )
 
 
-def holdout_metrics(predictions: DataFrame) -> DataFrame:
+def holdout_metrics(rows: DataFrame, grid: ModelGrid = ModelGrid(), sums: DataFrame | None = None) -> DataFrame:
     """Pooled held-out R² and MSE per target and setting; flags the chosen setting.
 
     R² = 1 - SSE / sum((y - ybar)^2), ybar the mean of all the target's
     labels; the best R² wins, ties to the smaller alpha, then l1 ratio.
     """
-    m = predictions.groupBy("target", "alpha", "l1_ratio").agg(
-        F.sum((F.col("label") - F.col("prediction")) ** 2).alias("_sse"),
-        (F.var_pop("label") * F.count("label")).alias("_sst"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    m = m.select(
+    sums = sums or client_sums(rows)
+    errors = _fold_solutions(rows, sums, grid).groupBy("target", "alpha", "l1_ratio").agg(F.sum("sse").alias("_sse"), F.sum("n_out").alias("_n"))
+    spread = sums.groupBy("target").agg((F.sum("syy") - F.sum("sy") ** 2 / F.sum("n")).alias("_sst"))
+    m = errors.join(F.broadcast(spread), "target").select(
         "target", "alpha", "l1_ratio",
         (F.lit(1.0) - safe_div(F.col("_sse"), F.col("_sst"))).alias("r2"),
         (F.col("_sse") / F.col("_n")).alias("mse"),
@@ -331,8 +403,9 @@ def fit_share_models(rows: DataFrame, metrics: DataFrame) -> DataFrame:
     (scale 1 for a constant feature); coefficients apply to standardised
     features and the intercept to the label (log space for foreign revenue).
     """
-    std = _global_standardise(_eligible(rows)).withColumn("n_features", _n_features())
-    totals = std.groupBy("target", "n_features").agg(*_moment_aggs())
+    std = _standardised(rows)
+    totals = std.groupBy("target", "n_features").agg(*_moment_aggs(), *_range_aggs())
+    totals = totals.select("*", *[F.lit(v).alias(f"{c}{i}") for c, v in (("shift", 0.0), ("unit", 1.0)) for i in range(MAX_FEATURES)])
     params = (
         metrics.filter("chosen").select("target", "alpha", "l1_ratio")
         .join(std.groupBy("target").agg(

@@ -107,7 +107,7 @@ def wallet_engine_run(spark: SparkSession, root: str, run_id: str | None = None)
             sm.share_training_set(g["trade"], g["transactional"], ws.panel),
             sm.fx_training_set(g["cross_border"], ws.panel),
         ), "share_training_rows")
-        metrics = save(sm.holdout_metrics(sm.group_holdout_predictions(rows, ws.params.grid)), "share_model_validation")
+        metrics = save(sm.holdout_metrics(rows, ws.params.grid, save(sm.client_sums(rows), "share_client_sums")), "share_model_validation")
         models = save(sm.fit_share_models(rows, metrics), "share_models")
         latest = sm.latest_features(g["trade"], g["transactional"], g["cross_border"])
         save(sm.score(latest, models), "predictions")

@@ -194,14 +194,19 @@ class Workspace:
         """All targets' training rows, stored once: validation and the refit both read them."""
         return self.save(sm.training_rows(self.share_rows, self.fx_rows), "share_training_rows")
 
+    @cached_property
+    def client_sums(self) -> DataFrame:
+        """Each client's sums over its training rows, stored once for all validation folds."""
+        return self.save(sm.client_sums(self.training_rows), "share_client_sums")
+
     @cached_property
     def holdout_predictions(self) -> DataFrame:
-        return sm.group_holdout_predictions(self.training_rows, self.params.grid)
+        return sm.group_holdout_predictions(self.training_rows, self.params.grid, self.client_sums)
 
     @cached_property
     def holdout_metrics(self) -> DataFrame:
         """Validation metrics per target and setting, written as the validation table."""
-        return self.save(sm.holdout_metrics(self.holdout_predictions), "share_model_validation")
+        return self.save(sm.holdout_metrics(self.training_rows, self.params.grid, self.client_sums), "share_model_validation")
 
     @cached_property
     def models(self) -> DataFrame:
