@@ -11,6 +11,7 @@ from walletscope.operators import share_model as sm
 from walletscope.operators import wallet as wal
 from walletscope.operators.portfolio import client_profile
 from walletscope.plans.workspace import Workspace
+from walletscope.sources import expire_versions
 
 TS = dt.datetime(2026, 1, 1)
 
@@ -33,6 +34,21 @@ def test_two_workspaces_write_and_read_one_root(spark):
     assert first.published("shared").count() == 7
 
 
+def test_replaced_versions_go_once_their_readers_had_time(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    ws = Workspace(spark, root)
+    reader = ws.save(spark.range(3).toDF("x"), "rerun")  # planned before the reruns, read after them
+    for n in range(10):
+        last = ws.save(spark.range(n).toDF("x"), "rerun")
+    assert reader.count() == 3 and len(os.listdir(ws.location("rerun"))) == 11
+    spark.conf.set("spark.walletscope.retain.hours", "0")
+    try:
+        assert len(expire_versions(spark, f"{ws.tag}/rerun")) == 9
+    finally:
+        spark.conf.unset("spark.walletscope.retain.hours")
+    assert len(os.listdir(ws.location("rerun"))) == 2 and last.count() == ws.published("rerun").count() == 9
+
+
 MODEL = (
     "entity_name string, total_internal double, total_gap double, blended_share_pct double, tier string, "
     "currency string, fiscal_year int, " + ", ".join(f"internal_p{n} double, wallet_p{n} double, share_pct_p{n} double, flag_p{n} string" for n in (1, 2, 3))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .selection import exact_quantiles
+
 from ..config import PILLARS
 
 OUTPUT = ("entity_name", "pillar", "rule", "detail")
@@ -69,9 +71,9 @@ def scale_mismatch(model: DataFrame, q: float = 0.75) -> DataFrame:
 
     The quantile is exact and linearly interpolated over all non-NULL gaps.
     """
-    threshold = model.agg(F.percentile(F.col("total_gap"), F.lit(q)).alias("_q")).withColumn("_k", F.lit(1))
-    cand = model.filter(F.col("tier") == "low").withColumn("_k", F.lit(1))
-    j = cand.join(F.broadcast(threshold), "_k").filter(F.col("total_gap") >= F.col("_q"))
+    gaps = model.select(F.lit("gap").alias("key"), F.col("total_gap").alias("v"))
+    threshold = F.lit(exact_quantiles(gaps, q).get("gap")).cast("double")
+    j = model.filter((F.col("tier") == "low") & (F.col("total_gap") >= threshold)).withColumn("_q", threshold)
     return j.select(
         "entity_name", F.lit("blended").alias("pillar"), F.lit("scale_mismatch_low_reliability").alias("rule"),
         F.concat(

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from ..config import ModelGrid
 from ..functions import safe_div
 from .elastic_net import solve_batch
+from .selection import exact_quantiles
 
 MAX_FEATURES = 3
 FEATURES = ("x1", "x2", "x3")
@@ -546,16 +547,13 @@ def sheet_features(sheet: DataFrame, gold_cross_border: DataFrame) -> DataFrame:
 
 def complete_features(features: DataFrame, gold_cross_border: DataFrame) -> DataFrame:
     """Feature rows that can be scored, with missing cross-border counts filled by their exact medians."""
-    medians = gold_cross_border.agg(
-        F.percentile(F.col("txn_count").cast("double"), F.lit(0.5)).alias("_med2"),
-        F.percentile(F.col("n_countries").cast("double"), F.lit(0.5)).alias("_med3"),
-    ).withColumn("_k", F.lit(1))
+    counts = {"f2": "txn_count", "f3": "n_countries"}
+    cells = F.array(*[F.struct(F.lit(f).alias("key"), F.col(c).cast("double").alias("v")) for f, c in counts.items()])
+    medians = exact_quantiles(gold_cross_border.select(F.inline(cells)), 0.5)
     cb = F.col("feature_group") == "cross_border"
-    filled = features.withColumn("_k", F.lit(1)).join(F.broadcast(medians), "_k").select(
-        "entity_name", "feature_group", "f1",
-        F.when(cb, F.coalesce("f2", "_med2")).otherwise(F.col("f2")).alias("f2"),
-        F.when(cb, F.coalesce("f3", "_med3")).otherwise(F.col("f3")).alias("f3"),
-    )
+    filled = features.select("entity_name", "feature_group", "f1", *[
+        F.when(cb, F.coalesce(f, F.lit(medians.get(f)).cast("double"))).otherwise(F.col(f)).alias(f) for f in counts
+    ])
     return filled.filter(F.col("f1").isNotNull() & (cb | F.col("f2").isNotNull()))
 
 
@@ -570,11 +568,16 @@ def holdout_wallet_error(predictions: DataFrame, metrics: DataFrame) -> DataFram
     log_space = F.col("target").isin([t.name for t in TARGETS if t.log_target])
     actual, predicted = (F.when(log_space, F.exp(c)).otherwise(F.col(c)) for c in ("label", "prediction"))
     errors = held_out.select("target", F.when(predicted > 0, F.lit(100.0) * (actual / predicted - 1)).alias("_e"))
-    return errors.groupBy("target").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("_e").alias("n_computable"),
-        F.percentile("_e", F.lit(0.5)).alias("median_error_pct"),
-        F.percentile(F.abs("_e"), F.lit(0.5)).alias("median_abs_error_pct"),
-    )
+    kinds = {"": F.col("_e"), "abs ": F.abs("_e")}
+    cells = F.array(*[F.struct(F.concat(F.lit(kind), F.col("target")).alias("key"), e.alias("v")) for kind, e in kinds.items()])
+    medians = exact_quantiles(errors.select(F.inline(cells)), 0.5)
+
+    def median(kind: str):
+        known = [F.when(F.col("target") == t.name, F.lit(medians.get(kind + t.name)).cast("double")) for t in TARGETS]
+        return F.coalesce(*known)
+
+    return errors.groupBy("target").agg(F.count(F.lit(1)).alias("n_rows"), F.count("_e").alias("n_computable")).select(
+        "*", median("").alias("median_error_pct"), median("abs ").alias("median_abs_error_pct"))
 
 
 def validation_drift(metrics: DataFrame, runs: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ millions. Everything here is at client grain.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,7 +171,7 @@ def number_in_order(df: DataFrame, order, name: str = "rank", partitions: int |
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    numbered = save_and_reload(numbered, f"numbered/{uuid.uuid4().hex}")
+    numbered = save_and_reload(numbered, "numbered_rows")
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))

@@ -2,7 +2,7 @@
 
 from .schemas import SCHEMAS, REQUIRED_LEDGER_FIELDS
 from .tables import Inputs, MissingColumnsError, conform, read_table, table_path
-from .sinks import checkpoint_dir, published, save_and_reload, table_location, warehouse, write_table
+from .sinks import checkpoint_dir, expire_versions, published, save_and_reload, table_location, warehouse, write_table
 
 __all__ = [
     "SCHEMAS",
@@ -14,6 +14,7 @@ __all__ = [
     "table_path",
     "checkpoint_dir",
     "published",
+    "expire_versions",
     "save_and_reload",
     "table_location",
     "warehouse",

@@ -5,12 +5,18 @@ setting ``spark.walletscope.warehouse`` when present, else it is a folder
 inside the cluster's shared checkpoint directory (``spark.checkpoint.dir``).
 Only a local-mode session without either setting gets a fresh temporary
 folder, so tests and laptops work without configuration.
+
+Each write of a result table makes a new version in a folder of its own. A
+version that newer ones have replaced is removed once its readers had time to
+finish: ``spark.walletscope.retain.hours`` after it was replaced (24 by default). Only versions that
+this process wrote are removed; those of earlier runs stay until you delete them.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import time
 import uuid
 
@@ -18,6 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.walletscope.warehouse"
 VERSION = "version-"
+RETAIN_CONF = "spark.walletscope.retain.hours"
+KEPT_VERSIONS = 2
+#: Versions written by this process, oldest first: their paths and when they were finished.
+_written: dict[str, list[tuple[str, float]]] = {}
+_written_lock = threading.Lock()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -85,9 +96,26 @@ def save_and_reload(df: DataFrame, name: str, partition_by: tuple = ()) -> DataF
     spark = df.sparkSession
     path = f"{table_location(spark, name)}/{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     write_table(df, path, mode="errorifexists", partition_by=partition_by)
+    with _written_lock:
+        _written.setdefault(table_location(spark, name), []).append((path, time.time()))
+    expire_versions(spark, name)
     return spark.read.parquet(path)
 
 
+def expire_versions(spark: SparkSession, name: str) -> list[str]:
+    """Remove this process's versions of a table that were replaced long enough ago; returns their paths."""
+    replaced_before = time.time() - 3600 * float(spark.conf.get(RETAIN_CONF, "24"))
+    with _written_lock:
+        log = _written.get(table_location(spark, name), [])
+        # A version is replaced when the next one is finished.
+        old = [path for (path, _), (_, replaced) in zip(log[:-KEPT_VERSIONS], log[1:]) if replaced <= replaced_before]
+        log[:] = [entry for entry in log if entry[0] not in old]
+    for path in old:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return old
+
+
 def published(spark: SparkSession, name: str) -> DataFrame | None:
     """The latest committed version of result table ``name``, or None if there is none."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
