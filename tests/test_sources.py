@@ -26,6 +26,27 @@ def test_csv_ledger_round_trip(spark, tmp_path):
         assert_same_rows(back.collect(), back.columns, want.columns, want.collect())
 
 
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    """Made-up text that could be taken for the end of a field, a record or a file."""
+    texts = ['a\nb', 'say "no",\n\n"', "x\r\ny", 'one\rtwo', None, 'é,";', "\n" * 50, "long " * 90 + "\n" + 'q" ' * 90, "plain", ' " '] * 30
+    df = read_table(spark, data_dir("odd"), "payment_legs").limit(1).crossJoin(
+        spark.createDataFrame(list(enumerate(texts)), "n long, t string")).withColumn("memo", F.col("t")).withColumn("amount_zar", F.col("n") + 0.25).drop("n", "t")
+    write_table(df.coalesce(1), str(tmp_path / "csv"), fmt="csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        back = read_ledger_csv(spark, str(tmp_path / "csv"), "payment_legs")
+        assert back.rdd.getNumPartitions() > 20
+        assert_same_rows(back.collect(), back.columns, df.columns, df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_carriage_returns_before_line_ends_are_no_text(spark, tmp_path):
+    (tmp_path / "legs.csv").write_bytes(b'memo,transaction_id\r\n"two\r\nlines",a\r\nplain,b\r\n\r\n,c\r\n')
+    back = read_ledger_csv(spark, str(tmp_path), "payment_legs", columns=["transaction_id", "memo"])
+    assert sorted(map(tuple, back.collect())) == [("a", "two\r\nlines"), ("b", "plain"), ("c", None)]
+
+
 def test_figures_json_round_trips(spark, tmp_path):
     root = data_dir("odd")
     figures = read_table(spark, root, "statement_figures")
