@@ -72,10 +72,10 @@ def test_holdout_wallet_error(spark):
 
 
 def test_excerpt_lines(spark):
-    pages = spark.createDataFrame([(1, 1, " \n a\n\nb \r\n"), (1, 2, None), (1, 3, "y"), (1, 3, " x"), (1, 3, "x\t"), (2, 1, "z")], "doc_id long, page_no int, text string")
-    kept = spark.createDataFrame([(1, 1, False), (1, 2, False), (1, 3, False), (2, 1, True)], "doc_id long, page_no int, full_dump boolean")
-    expanded = spark.createDataFrame([(1, 1, ["p", "q"]), (1, 2, []), (1, 3, []), (2, 1, ["p"])], "doc_id long, page_no int, tags array<string>")
-    assert rows(reports.excerpt_lines(pages, kept, expanded), "doc_id", "line_no") == [
+    narrowed = spark.createDataFrame(
+        [(1, 1, [" \n a\n\nb \r\n"], ["p", "q"], False), (1, 2, [], [], False), (1, 3, [" x", "x\t", "y"], [], False), (2, 1, ["z"], ["p"], True)],
+        "doc_id long, page_no int, texts array<string>, tags array<string>, full_dump boolean")
+    assert rows(reports.excerpt_lines(narrowed), "doc_id", "line_no") == [
         (1, 1, 1, "--- PAGE 1 (matched: p, q) ---"), (1, 2, 1, "a"), (1, 3, 1, ""), (1, 4, 1, "b"),
         (1, 5, 2, "--- PAGE 2 (matched: context) ---"), (1, 6, 3, "--- PAGE 3 (matched: context) ---"), (1, 7, 3, "x"), (1, 8, 3, "y"),
         (2, 1, 1, "--- PAGE 1 (full dump) ---"), (2, 2, 1, "z"),

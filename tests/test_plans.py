@@ -57,7 +57,7 @@ def frames(ws):
     yield "links", qs.link_entities(i.analyst_questions, preds.select("entity_name"))
     yield "excerpt_audit", rp.selection_audit(rp.select_report(rp.classify_filenames(i.report_files)),
                                               i.report_files.select("doc_id", i.report_files.folder.alias("canonical")),
-                                              i.report_pages, ws.kept_pages)
+                                              rp.narrow_reports(i.report_pages))
     yield "scenarios", sm.score(sm.scenario_features(ws.latest_features, ws.gold_cross_border), ws.models)
 
 

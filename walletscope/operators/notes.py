@@ -223,3 +223,19 @@ def pool_summary(audit: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("claims"), F.count_if("verified").cast("bigint").alias("verified_claims")
     )
     return g.withColumn("status", F.when(F.col("claims") == F.col("verified_claims"), F.lit("PASS")).otherwise(F.lit("REVIEW")))
+
+
+def note_verdicts(notes: DataFrame, model: DataFrame, facts: DataFrame) -> DataFrame:
+    """Claims, verified claims and verdict of each note with anything to check.
+
+    Briefings are checked section by section against their clients, answers against all facts.
+    """
+    notes = notes.withColumn("written_at", F.lit(None).cast("timestamp"))  # no verdict depends on it
+    sections = split_sections(notes)
+    briefings = verification_summary(verify_entity_claims(extract_claims(sections), model, facts), verify_tier_claims(sections, model))
+    answers = pool_summary(verify_pool_claims(answer_sections(notes), facts))
+    rows = briefings.select("doc_id", F.col("numeric_total").alias("claims"), F.col("numeric_verified").alias("verified_claims"), "status")
+    return rows.unionByName(answers.select("doc_id", "claims", "verified_claims", "status")).groupBy("doc_id").agg(
+        F.sum("claims").alias("claims"), F.sum("verified_claims").alias("verified_claims"),
+        F.max("status").alias("status"),  # REVIEW comes after PASS
+    )

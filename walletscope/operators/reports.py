@@ -134,15 +134,16 @@ def select_report(classified: DataFrame) -> DataFrame:
     )
 
 
-def tag_pages(pages: DataFrame) -> DataFrame:
-    """Pages with a financial marker and at least one topic phrase, with their sorted topics."""
+def _topics():
+    """Topics of a page's text; none without a financial marker."""
     t = F.lower(F.col("text"))
     groups = [F.when(_contains_any(t, phrases), F.lit(name)) for name, phrases in KEYWORD_GROUPS.items()]
-    hits = pages.select(
-        "doc_id", "page_no",
-        t.rlike(MARKER_PATTERN).alias("_marker"),
-        F.array_compact(F.array(*groups)).alias("_tags"),
-    ).filter(F.col("_marker") & (F.size("_tags") > 0))
+    return F.when(t.rlike(MARKER_PATTERN), F.array_compact(F.array(*groups))).otherwise(F.array().cast("array<string>"))
+
+
+def tag_pages(pages: DataFrame) -> DataFrame:
+    """Pages with a financial marker and at least one topic phrase, with their sorted topics."""
+    hits = pages.select("doc_id", "page_no", _topics().alias("_tags")).filter(F.size("_tags") > 0)
     return hits.groupBy("doc_id", "page_no").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_tags")))).alias("tags")
     )
@@ -182,37 +183,48 @@ def full_document_fallback(pages: DataFrame, expanded: DataFrame, min_pages: int
     return full.unionByName(kept).select("doc_id", "page_no", "narrowed", "full_dump")
 
 
-def excerpt_pages(pages: DataFrame, kept: DataFrame, expanded: DataFrame) -> DataFrame:
-    """Excerpt lines of each kept page: a header naming its topics, ``context`` or ``full dump``."""
-    text = pages.groupBy("doc_id", "page_no").agg(F.first("text", ignorenulls=True).alias("text"))
-    j = kept.join(expanded.select("doc_id", "page_no", "tags"), ["doc_id", "page_no"], "left").join(
-        text, ["doc_id", "page_no"], "left"
+def narrow_reports(pages: DataFrame, radius: int = 1, min_pages: int = 15) -> DataFrame:
+    """The pages that matter of each document, with their distinct texts and topics, in one pass over the text.
+
+    Same pages as ``full_document_fallback`` of ``expand_context``. A document's pages are
+    dealt together once; a window over page numbers then marks those near a tagged one.
+    """
+    near = Window.partitionBy("doc_id").orderBy("page_no").rangeBetween(-radius, radius)
+    per_page = pages.repartition("doc_id").groupBy("doc_id", "page_no").agg(
+        F.array_sort(F.collect_set("text")).alias("texts"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(_topics())))).alias("tags"),
     )
+    marked = per_page.withColumn("_near", F.max(F.size("tags") > 0).over(near))
+    counted = marked.withColumn("narrowed", F.count_if("_near").over(Window.partitionBy("doc_id")))
+    return counted.withColumn("full_dump", F.col("narrowed") < min_pages).where("full_dump OR _near").drop("_near")
+
+
+def excerpt_pages(narrowed: DataFrame) -> DataFrame:
+    """Excerpt lines of each page of ``narrow_reports``: a header naming its topics, ``context`` or ``full dump``."""
     header = F.when(F.col("full_dump"), F.lit("full dump")).when(
-        F.size(F.coalesce(F.col("tags"), F.array().cast("array<string>"))) > 0, F.array_join("tags", ", ")
+        F.size("tags") > 0, F.array_join("tags", ", ")
     ).otherwise(F.lit("context"))
-    return j.select(
+    return narrowed.select(
         "doc_id", "page_no",
         F.concat(F.lit("=== Page "), F.col("page_no").cast("string"), F.lit(" ["), header, F.lit("] ===\n"),
-                 F.coalesce(F.col("text"), F.lit(""))).alias("excerpt"),
+                 F.coalesce(F.get("texts", F.lit(0)), F.lit(""))).alias("excerpt"),
     )
 
 
-def excerpt_lines(pages: DataFrame, kept: DataFrame, expanded: DataFrame) -> DataFrame:
-    """Kept pages as numbered lines per document: a header naming the page's topics, then its text.
+def excerpt_lines(narrowed: DataFrame) -> DataFrame:
+    """Pages of ``narrow_reports`` as numbered lines per document: a header naming the page's topics, then its text.
 
     Outer white space of a page is dropped, inner blank lines stay. Different
     texts stored for one page number follow each other in ascending order.
     """
-    trimmed = F.regexp_replace("text", r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
-    texts = pages.groupBy("doc_id", "page_no").agg(F.array_sort(F.collect_set(F.nullif(trimmed, F.lit("")))).alias("texts"))
-    tagged = kept.join(texts, ["doc_id", "page_no"]).join(expanded.select("doc_id", "page_no", "tags"), ["doc_id", "page_no"], "left")
+    trimmed = F.transform("texts", lambda t: F.regexp_replace(t, r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""))
+    texts = F.array_sort(F.array_distinct(F.filter(trimmed, lambda t: t != "")))
     topics = F.when(F.size("tags") > 0, F.array_join("tags", ", ")).otherwise(F.lit("context"))
     reason = F.when(F.col("full_dump"), F.lit("full dump")).otherwise(F.concat(F.lit("matched: "), topics))
     header = F.format_string("--- PAGE %d (%s) ---", "page_no", reason)
-    lines = F.concat(F.array(header), F.flatten(F.transform("texts", lambda t: F.split(t, "\n"))))
+    lines = F.concat(F.array(header), F.flatten(F.transform(texts, lambda t: F.split(t, "\n"))))
     before = Window.partitionBy("doc_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    paged = tagged.select("doc_id", "page_no", lines.alias("lines"))
+    paged = narrowed.select("doc_id", "page_no", lines.alias("lines"))
     placed = paged.withColumn("done", F.coalesce(F.sum(F.size("lines")).over(before), F.lit(0)))
     split = placed.select("doc_id", "page_no", "done", F.posexplode("lines").alias("at", "line"))
     return split.select("doc_id", (F.col("done") + F.col("at") + 1).cast("int").alias("line_no"), "page_no", "line")
@@ -240,16 +252,14 @@ def report_caveats(files: DataFrame, selected: DataFrame, aliases: DataFrame) ->
     return chosen.unionByName(others.select(*keys).distinct())
 
 
-def selection_audit(selected: DataFrame, canonical: DataFrame, pages: DataFrame, kept: DataFrame) -> DataFrame:
+def selection_audit(selected: DataFrame, canonical: DataFrame, narrowed: DataFrame) -> DataFrame:
     """One audit row per chosen file: canonical client, text presence, narrowing and kept pages."""
-    docs = pages.select("doc_id").distinct().withColumn("has_text", F.lit(True))
-    per_doc = kept.groupBy("doc_id").agg(
+    per_doc = narrowed.groupBy("doc_id").agg(
+        F.lit(True).alias("has_text"),
         F.first("narrowed").alias("narrowed"), F.first("full_dump").alias("full_dump"),
         F.array_sort(F.collect_list("page_no")).alias("pages"),
     )
-    j = selected.join(canonical.select("doc_id", "canonical"), "doc_id", "left").join(docs, "doc_id", "left").join(
-        per_doc, "doc_id", "left"
-    )
+    j = selected.join(canonical.select("doc_id", "canonical"), "doc_id", "left").join(per_doc, "doc_id", "left")
     has = F.coalesce(F.col("has_text"), F.lit(False))
     return j.select(
         "folder", "target_year", "doc_id", "canonical", has.alias("has_text"),

@@ -252,3 +252,10 @@ class Workspace:
     @cached_property
     def kept_pages(self) -> DataFrame:
         return rp.full_document_fallback(self.inputs.report_pages, self.expanded_pages)
+
+    @cached_property
+    def chosen_pages(self) -> DataFrame:
+        """The pages that matter of chosen reports, written once: audit and excerpts both read them."""
+        chosen = rp.select_report(rp.classify_filenames(self.inputs.report_files)).select("doc_id").distinct()
+        pages = self.inputs.report_pages.join(chosen, "doc_id", "left_semi")
+        return self.save(rp.narrow_reports(pages), "report_pages_narrowed")
