@@ -231,8 +231,11 @@ def activity_sheet(silver: dict[str, DataFrame], start: dt.date, end: dt.date) -
 
 def pillar_spend_by_year(ledgers: dict[str, DataFrame], windows: DataFrame,
                          lo: dt.date = DATA_START, hi: dt.date = DATA_END) -> DataFrame:
-    """Internal flow per client, clipped fiscal window and pillar; empty windows give zeros."""
-    normalized = {name: normalize_ledger(df) for name, df in ledgers.items()}
+    """Internal flow per client, clipped fiscal window and pillar; empty windows give zeros.
+
+    Rows outside ``lo`` to ``hi`` lie in no clipped window, so the scan already leaves them out.
+    """
+    normalized = {name: trailing_window(normalize_ledger(df), lo, hi) for name, df in ledgers.items()}
     rows = _ledger_amounts(normalized)
     daily = rows.groupBy("entity_name", "date", "pillar_key").agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")

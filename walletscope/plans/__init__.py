@@ -69,6 +69,8 @@ JOBS = {
     "wallet_from_share": share_model.wallet_from_share,
     "score_scenarios": share_model.score_scenarios,
     "validation_drift": share_model.validation_drift,
+    "scenario_narratives": share_model.scenario_narratives,
+    "refresh_predictions": share_model.refresh_predictions,
     "score_client_inputs": share_model.score_client_inputs,
     "holdout_wallet_error": share_model.holdout_wallet_error,
     # portfolio views
@@ -80,6 +82,8 @@ JOBS = {
     "portfolio_kpis": portfolio.portfolio_kpis,
     "whitespace_matrix": portfolio.whitespace_matrix,
     "client_profile": portfolio.client_profile,
+    "model_disagreement": portfolio.model_disagreement,
+    "sector_summary": portfolio.sector_summary,
     "format_amounts": portfolio.format_amounts,
     "client_narratives": portfolio.client_narratives,
     # reports

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import comparison as cmp
 from ..operators import portfolio as pf
 from .workspace import Workspace
 
@@ -58,3 +59,15 @@ def format_amounts(spark: SparkSession, root: str) -> DataFrame:
 def client_narratives(spark: SparkSession, root: str) -> DataFrame:
     """A short generated sentence per client summarising its predicted gaps."""
     return pf.client_narratives(Workspace.for_root(spark, root).predictions)
+
+
+def model_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """Where the learned and the top-down model disagree, per client and pillar."""
+    ws = Workspace.for_root(spark, root)
+    return cmp.model_disagreement(ws.pillar_rollup, ws.model)
+
+
+def sector_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Captured share of wallet per sector and reliability tier."""
+    ws = Workspace.for_root(spark, root)
+    return cmp.sector_summary(ws.model, ws.rollup)
