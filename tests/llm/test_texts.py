@@ -93,6 +93,16 @@ def test_repeated_passages_match_all_windows(spark):
     assert got == brute_repeats(texts, 100)
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    passage, other = prose(60), prose(60)
+    rows = [(1, passage), (2, other), (2, f"{prose(9)} {passage}"), (2, other), (3, f"{passage} {other}"), (None, passage)]
+    got = [(r.doc_id, r.text, bytes(r.cut.remaining).decode()) for r in repeats.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert len(got) == 6
+    for doc_id, text, left in got:
+        whole = doc_id != 3 and not (doc_id == 2 and text.endswith(passage))
+        assert left == text if whole else passage not in left and other not in left
+
+
 def test_a_very_common_phrase_does_not_fill_one_shard(spark, monkeypatch):
     compare, most = repeats.repeated_windows, 100
 

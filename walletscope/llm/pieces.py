@@ -27,6 +27,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -260,13 +261,19 @@ class PieceSampler:
         return [np.concatenate(x) for x in out]
 
 
+@lru_cache(maxsize=1)
+def _sampler(vocabulary: tuple[bytes, ...], flatness: float, seed: int) -> PieceSampler:
+    """The sampler of this worker process, whose tables and word lattices serve all its tasks."""
+    return PieceSampler(list(vocabulary), flatness, seed)
+
+
 def encode(text: Column, key: Column, vocabulary: list[bytes], flatness: float = 1.0, seed: int = 0) -> Column:
     """Piece ids of a sampled segmentation of each text."""
     long_text_batches()
 
     @F.pandas_udf("array<int>")
     def pieces(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        sampler = PieceSampler(vocabulary, flatness, seed)
+        sampler = _sampler(tuple(vocabulary), flatness, seed)
         for texts, keys in batches:
             yield pd.Series(sampler.encode(list(texts), list(keys)))
 

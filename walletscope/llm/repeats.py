@@ -23,7 +23,8 @@ suffix, kept in the order of the text, then show the strings that occur again.
 
 Defined cases: null and empty texts have no bytes; rows without ``doc_id`` keep
 their text and are no earlier occurrence for others; rows that repeat a
-``doc_id`` count as the same document; empty tables give empty results.
+``doc_id`` with another text are documents of their own, ordered by a hash of the text;
+rows that repeat both keep the same bytes; empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -44,6 +45,8 @@ GRAM = 24
 SHARD_CONTEXTS = 10_000
 #: Share of a shard's contexts that one anchor may bring.
 ANCHOR_SHARE = 0.1
+#: What tells documents apart: ``version`` is a hash of the text.
+DOC = ["doc_id", "version"]
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -224,41 +227,48 @@ def _runs(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[heads], starts[np.append(heads[1:], len(starts)) - 1] + length
 
 
+SPANS = "doc_id long, version long, start long, end long"
+
+
+def version_of(text: str) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def _common_spans(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Repeated passages around the anchors ``wanted`` (``gram``, ``doc_id``, ``start``, ``end``), found window by window."""
+    """Repeated passages around the anchors ``wanted`` (``gram``, document, ``start``, ``end``), found window by window."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.empty((0, 4), np.int64)]
-            for doc_id, text, asked in zip(batch["doc_id"], batch["text"], batch["asked"]):
+            found = [np.empty((0, 5), np.int64)]
+            for doc_id, version, text, asked in zip(batch["doc_id"], batch["version"], batch["text"], batch["asked"]):
                 raw = np.frombuffer(text.encode("utf-8"), np.uint8)
                 windows = _grams(raw, length).view(np.int64) if len(raw) >= length else np.empty(0, np.int64)
                 for a in asked:
                     here = windows[a["start"] : a["end"] - length + 1]
-                    found.append(np.column_stack((np.full(len(here), a["gram"]), here, np.full(len(here), doc_id), a["start"] + np.arange(len(here)))))
-            yield pd.DataFrame(np.concatenate(found), columns=["gram", "window", "doc_id", "start"])
+                    found.append(np.column_stack((np.full(len(here), a["gram"]), here, np.full(len(here), doc_id), np.full(len(here), version), a["start"] + np.arange(len(here)))))
+            yield pd.DataFrame(np.concatenate(found), columns=["gram", "window", *DOC, "start"])
 
     def unite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spans = [np.empty((0, 3), np.int64)]
-            for doc_id, starts in zip(batch["doc_id"], batch["starts"]):
+            spans = [np.empty((0, 4), np.int64)]
+            for doc_id, version, starts in zip(batch["doc_id"], batch["version"], batch["starts"]):
                 begin, end = _runs(np.asarray(starts), length)
-                spans.append(np.column_stack((np.full(len(begin), doc_id), begin, end)))
-            yield pd.DataFrame(np.concatenate(spans), columns=["doc_id", "start", "end"])
+                spans.append(np.column_stack((np.full(len(begin), doc_id), np.full(len(begin), version), begin, end)))
+            yield pd.DataFrame(np.concatenate(spans), columns=[*DOC, "start", "end"])
 
-    asked = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
-    windows = stored(texts.join(asked, "doc_id").mapInPandas(cut, "gram long, window long, doc_id long, start long"), "common-windows")
-    firsts = windows.groupBy("gram", "window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    asked = wanted.groupBy(DOC).agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
+    windows = stored(texts.join(asked, DOC).mapInPandas(cut, "gram long, window long, doc_id long, version long, start long"), "common-windows")
+    firsts = windows.groupBy("gram", "window").agg(F.min(F.struct(*DOC, "start")).alias("first"), F.count("*").alias("n"))
     firsts = stored(firsts.where("n > 1").drop("n"), "first-windows")
-    again = windows.join(firsts, ["gram", "window"]).where(F.struct("doc_id", "start") > F.col("first"))
-    starts = again.groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    return starts.mapInPandas(unite, "doc_id long, start long, end long")
+    again = windows.join(firsts, ["gram", "window"]).where(F.struct(*DOC, "start") > F.col("first"))
+    starts = again.groupBy(DOC).agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    return starts.mapInPandas(unite, SPANS)
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` (bytes) of repeated passages; spans may touch and overlap."""
+    """``doc_id``, ``version``, ``start`` and ``end`` (bytes) of repeated passages; spans may touch and overlap."""
     long_text_batches()
-    known = docs.where("doc_id is not null").select("doc_id", "text")
+    known = docs.where("doc_id is not null").select("doc_id", version_of("text").alias("version"), "text")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -272,17 +282,17 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                 contexts += [xxh3_64_intdigest(raw[a:b]) for a, b in zip(begin.tolist(), end.tolist())]
             yield pd.DataFrame({
                 "gram": np.concatenate(grams).view(np.int64), "context": np.array(contexts, np.uint64).view(np.int64),
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in starts[1:]]), "start": np.concatenate(starts), "end": np.concatenate(ends),
+                **{c: np.repeat(batch[c].to_numpy(), [len(x) for x in starts[1:]]) for c in DOC}, "start": np.concatenate(starts), "end": np.concatenate(ends),
             })
 
-    found = known.mapInPandas(find, "gram long, context long, doc_id long, start long, end long")
+    found = known.mapInPandas(find, "gram long, context long, doc_id long, version long, start long, end long")
     anchors_seen = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("differ"))
     # Read back from a table, as Spark splits a very common anchor in a join only where no aggregate comes between.
     shared = stored(anchors_seen.where("n > 1").select("gram", "differ"), "repeated-anchors")
     hits = stored(found.join(shared, "gram"), "shared-anchors")
-    firsts = stored(hits.groupBy("gram", "context", "differ").agg(F.min(F.struct("doc_id", "start", "end")).alias("first")), "first-contexts")
-    copies = hits.join(firsts.select("gram", "context", "first"), ["gram", "context"]).where(F.struct("doc_id", "start", "end") != F.col("first"))
-    whole = copies.select("doc_id", "start", "end")
+    firsts = stored(hits.groupBy("gram", "context", "differ").agg(F.min(F.struct(*DOC, "start", "end")).alias("first")), "first-contexts")
+    copies = hits.join(firsts.select("gram", "context", "first"), ["gram", "context"]).where(F.struct(*DOC, "start", "end") != F.col("first"))
+    whole = copies.select(*DOC, "start", "end")
 
     wanted = firsts.where("differ").select("gram", "first.*")
     common = stored(wanted.groupBy("gram").count().where(F.col("count") > ANCHOR_SHARE * SHARD_CONTEXTS).select("gram"), "common-anchors")
@@ -295,31 +305,32 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, asked in zip(batch["doc_id"], batch["text"], batch["asked"]):
+            for doc_id, version, text, asked in zip(batch["doc_id"], batch["version"], batch["text"], batch["asked"]):
                 raw = text.encode("utf-8")
-                rows += [(a["gram"] % shards, doc_id, a["start"], raw[a["start"] : a["end"]]) for a in asked]
-            yield pd.DataFrame(rows, columns=["shard", "doc_id", "start", "bytes"])
+                rows += [(a["gram"] % shards, doc_id, version, a["start"], raw[a["start"] : a["end"]]) for a in asked]
+            yield pd.DataFrame(rows, columns=["shard", *DOC, "start", "bytes"])
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        starts, ids = shard["start"].to_numpy(), shard["doc_id"].to_numpy()
-        again, bounds = repeated_windows(list(shard["bytes"]), ids, starts, length)
+        starts, order = shard["start"].to_numpy(), shard.groupby(DOC).ngroup().to_numpy()
+        again, bounds = repeated_windows(list(shard["bytes"]), order, starts, length)
         if not len(again):
-            return pd.DataFrame({"doc_id": [], "start": [], "end": []})
+            return pd.DataFrame({"doc_id": [], "version": [], "start": [], "end": []})
         begin, end = _runs(again, 1)
         owner = np.searchsorted(bounds, begin, "right") - 1
         shift = starts[owner] - bounds[owner]
-        return pd.DataFrame({"doc_id": ids[owner], "start": begin + shift, "end": end - 1 + length + shift})
+        return pd.DataFrame({**{c: shard[c].to_numpy()[owner] for c in DOC}, "start": begin + shift, "end": end - 1 + length + shift})
 
-    asked = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
-    pieces = contexts.join(asked, "doc_id").mapInPandas(cut, "shard long, doc_id long, start long, bytes binary")
-    partly = pieces.groupBy("shard").applyInPandas(compare, "doc_id long, start long, end long")
+    asked = wanted.groupBy(DOC).agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
+    pieces = contexts.join(asked, DOC).mapInPandas(cut, "shard long, doc_id long, version long, start long, bytes binary")
+    partly = pieces.groupBy("shard").applyInPandas(compare, SPANS)
     return whole.unionByName(partly)
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` plus ``remaining`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs) in a column ``cut``."""
-    owner, spans, cut = (free_name(docs, n) for n in ("owner_id", "repeats", "cut"))
-    by_doc = stored(repeated_spans(docs, length), "repeats").groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set(F.struct("start", "end")).alias(spans))
+    owner, version, spans, cut = (free_name(docs, n) for n in ("owner_id", "owner_version", "repeats", "cut"))
+    found = stored(repeated_spans(docs, length), "repeats").select(F.col("doc_id").alias(owner), F.col("version").alias(version), "start", "end")
+    by_doc = found.groupBy(owner, version).agg(F.collect_set(F.struct("start", "end")).alias(spans))
 
     @F.pandas_udf("remaining binary, n_bytes long, n_removed long, n_spans long")
     def remove(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
@@ -335,7 +346,8 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             rows.append((b"".join(kept) + raw[at:], len(raw), removed, n))
         return pd.DataFrame(rows, columns=["remaining", "n_bytes", "n_removed", "n_spans"])
 
-    return docs.join(by_doc, docs.doc_id == F.col(owner), "left").select(*docs.columns, remove("text", spans).alias(cut))
+    same = (F.col("doc_id") == F.col(owner)) & (version_of("text") == F.col(version))
+    return docs.join(by_doc, same, "left").select(*docs.columns, remove("text", spans).alias(cut))
 
 
 def repeat_report(spark: SparkSession, root: str) -> DataFrame:
