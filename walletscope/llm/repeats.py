@@ -45,7 +45,7 @@ GRAM = 24
 SHARD_CONTEXTS = 10_000
 #: Share of a shard's contexts that one anchor may bring.
 ANCHOR_SHARE = 0.1
-#: What tells documents apart: ``version`` is a hash of the text.
+#: What tells documents apart; see ``text_version``.
 DOC = ["doc_id", "version"]
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -227,11 +227,13 @@ def _runs(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[heads], starts[np.append(heads[1:], len(starts)) - 1] + length
 
 
-SPANS = "doc_id long, version long, start long, end long"
+SPANS = "doc_id long, version int, start long, end long"
 
 
-def version_of(text: str) -> Column:
-    return F.xxhash64(F.coalesce(text, F.lit("")))
+def text_version(docs: DataFrame) -> Column:
+    """What tells rows of one id apart: a hash of the text, or 0 for all if no id is repeated, which takes no room in shuffles."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").take(1)
+    return F.hash(F.coalesce("text", F.lit(""))) if repeated else F.lit(0)
 
 
 def _common_spans(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -257,7 +259,7 @@ def _common_spans(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame
             yield pd.DataFrame(np.concatenate(spans), columns=[*DOC, "start", "end"])
 
     asked = wanted.groupBy(DOC).agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
-    windows = stored(texts.join(asked, DOC).mapInPandas(cut, "gram long, window long, doc_id long, version long, start long"), "common-windows")
+    windows = stored(texts.join(asked, DOC).mapInPandas(cut, "gram long, window long, doc_id long, version int, start long"), "common-windows")
     firsts = windows.groupBy("gram", "window").agg(F.min(F.struct(*DOC, "start")).alias("first"), F.count("*").alias("n"))
     firsts = stored(firsts.where("n > 1").drop("n"), "first-windows")
     again = windows.join(firsts, ["gram", "window"]).where(F.struct(*DOC, "start") > F.col("first"))
@@ -265,10 +267,10 @@ def _common_spans(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame
     return starts.mapInPandas(unite, SPANS)
 
 
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
+def repeated_spans(docs: DataFrame, version: Column, length: int = 100) -> DataFrame:
     """``doc_id``, ``version``, ``start`` and ``end`` (bytes) of repeated passages; spans may touch and overlap."""
     long_text_batches()
-    known = docs.where("doc_id is not null").select("doc_id", version_of("text").alias("version"), "text")
+    known = docs.where("doc_id is not null").select("doc_id", version.alias("version"), "text")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -285,7 +287,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                 **{c: np.repeat(batch[c].to_numpy(), [len(x) for x in starts[1:]]) for c in DOC}, "start": np.concatenate(starts), "end": np.concatenate(ends),
             })
 
-    found = known.mapInPandas(find, "gram long, context long, doc_id long, version long, start long, end long")
+    found = known.mapInPandas(find, "gram long, context long, doc_id long, version int, start long, end long")
     anchors_seen = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("differ"))
     # Read back from a table, as Spark splits a very common anchor in a join only where no aggregate comes between.
     shared = stored(anchors_seen.where("n > 1").select("gram", "differ"), "repeated-anchors")
@@ -321,16 +323,17 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         return pd.DataFrame({**{c: shard[c].to_numpy()[owner] for c in DOC}, "start": begin + shift, "end": end - 1 + length + shift})
 
     asked = wanted.groupBy(DOC).agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
-    pieces = contexts.join(asked, DOC).mapInPandas(cut, "shard long, doc_id long, version long, start long, bytes binary")
+    pieces = contexts.join(asked, DOC).mapInPandas(cut, "shard long, doc_id long, version int, start long, bytes binary")
     partly = pieces.groupBy("shard").applyInPandas(compare, SPANS)
     return whole.unionByName(partly)
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` plus ``remaining`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs) in a column ``cut``."""
-    owner, version, spans, cut = (free_name(docs, n) for n in ("owner_id", "owner_version", "repeats", "cut"))
-    found = stored(repeated_spans(docs, length), "repeats").select(F.col("doc_id").alias(owner), F.col("version").alias(version), "start", "end")
-    by_doc = found.groupBy(owner, version).agg(F.collect_set(F.struct("start", "end")).alias(spans))
+    owner, owner_version, spans, cut = (free_name(docs, n) for n in ("owner_id", "owner_version", "repeats", "cut"))
+    version = text_version(docs)
+    found = stored(repeated_spans(docs, version, length), "repeats").select(F.col("doc_id").alias(owner), F.col("version").alias(owner_version), "start", "end")
+    by_doc = found.groupBy(owner, owner_version).agg(F.collect_set(F.struct("start", "end")).alias(spans))
 
     @F.pandas_udf("remaining binary, n_bytes long, n_removed long, n_spans long")
     def remove(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
@@ -346,7 +349,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             rows.append((b"".join(kept) + raw[at:], len(raw), removed, n))
         return pd.DataFrame(rows, columns=["remaining", "n_bytes", "n_removed", "n_spans"])
 
-    same = (F.col("doc_id") == F.col(owner)) & (version_of("text") == F.col(version))
+    same = (F.col("doc_id") == F.col(owner)) & (version == F.col(owner_version))
     return docs.join(by_doc, same, "left").select(*docs.columns, remove("text", spans).alias(cut))
 
 
