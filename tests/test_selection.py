@@ -17,7 +17,9 @@ def test_quantiles_equal_sorting(spark, fraction):
         "infinite": np.array([np.inf] * 300 + [-np.inf] * 200 + [0.0] * 50),
     }
     rows = [(k, float(v)) for k, vs in columns.items() for v in vs] + [("few", None), ("few", float("nan")), ("none", None)]
-    got = exact_quantiles(spark.createDataFrame(rows, "key string, v double"), fraction, sorted_rows=100)
+    frame = spark.createDataFrame(rows, "key string, v double")
+    got = exact_quantiles(frame, fraction, sorted_rows=100)
+    assert exact_quantiles(frame, fraction) == pytest.approx(got, rel=1e-12)
     assert set(got) == set(columns)
     for key, vs in columns.items():
         vs, at = np.sort(vs), fraction * (len(vs) - 1)

@@ -19,6 +19,8 @@ def exact_quantiles(values: DataFrame, fraction: float, sorted_rows: int = SORTE
     """
     usable = values.where(F.col("v").isNotNull() & ~F.isnan("v")).select("key", F.col("v").cast("double").alias("v"))
     counts = {row.key: row["count"] for row in usable.groupBy("key").count().collect()}
+    if max(counts.values(), default=0) <= sorted_rows:  # narrow enough as they are
+        return {row.key: row.value for row in usable.groupBy("key").agg(F.percentile("v", F.lit(fraction)).alias("value")).collect()}
     ranks = {key: fraction * (n - 1) for key, n in counts.items()}
     wanted = {(key, i) for key, r in ranks.items() for i in (math.floor(r), math.ceil(r))}
     found = _values_at(usable, wanted, counts, sorted_rows)
