@@ -271,17 +271,15 @@ def pillar_panel(by_year: DataFrame) -> DataFrame:
     )
 
 
-def approx_country_reach(silver_fx: DataFrame, windows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_country_reach(fx: DataFrame, windows: DataFrame, log_buckets: int = 12) -> DataFrame:
     """HyperLogLog estimate of distinct inbound countries per client and fiscal year.
 
-    Same rows and windows as ``gold_cross_border``; the sketch merges in
-    fixed memory per group, so it stays cheap for clients with many countries.
+    Same rows and windows as ``gold_cross_border``. A sketch ignores repeated
+    rows, so ``fx`` needs no deduplication: one pass makes a sketch per client and day, and
+    each fiscal year merges the sketches of its days, in fixed memory per group.
     """
-    inbound = F.col("direction") == "inbound"
-    daily = silver_fx.groupBy(
-        "entity_name", "date", F.when(inbound, F.col("counterparty_country")).alias("country")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    assigned = assign_fiscal_year(daily, windows)
-    return assigned.groupBy("entity_name", F.col("fiscal_year").alias("year")).agg(
-        F.approx_count_distinct("country", rsd).cast("bigint").alias("approx_n_countries")
+    country = F.when(F.col("direction") == "inbound", F.col("counterparty_country"))
+    daily = fx.groupBy("entity_name", "date").agg(F.hll_sketch_agg(country, log_buckets).alias("countries"))
+    return assign_fiscal_year(daily, windows).groupBy("entity_name", F.col("fiscal_year").alias("year")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("countries")).alias("approx_n_countries")
     )

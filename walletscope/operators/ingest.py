@@ -26,14 +26,14 @@ def split_rejected(df: DataFrame, required) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def load_counts(ledger: str, raw: DataFrame, required) -> DataFrame:
-    """One row: rows read, rejected and loaded for ``ledger``, in a single pass."""
-    return raw.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(missing_required(raw, required)).alias("rows_rejected"),
-    ).select(
+def load_counts(ledger: str, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """One row: rows read, rejected and loaded for ``ledger``, counted in the landed tables."""
+    count = F.count("*").alias("n")
+    loaded = accepted.agg(count).select("n", F.lit(0).cast("long").alias("bad"))
+    refused = rejected.agg(count).select(F.lit(0).cast("long").alias("n"), F.col("n").alias("bad"))
+    return loaded.union(refused).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).select(
         F.lit(ledger).alias("ledger"),
-        F.col("rows_read").cast("bigint"),
-        F.col("rows_rejected").cast("bigint"),
-        (F.col("rows_read") - F.col("rows_rejected")).cast("bigint").alias("rows_loaded"),
+        (F.col("n") + F.col("bad")).alias("rows_read"),
+        F.col("bad").alias("rows_rejected"),
+        F.col("n").alias("rows_loaded"),
     )

@@ -26,9 +26,10 @@ def ingest_raw_ledgers(spark: SparkSession, root: str) -> DataFrame:
         raw = conform(spark.read.parquet(table_path(root, spec.name)), SCHEMAS[spec.name], spec.name)
         required = REQUIRED_LEDGER_FIELDS[spec.name]
         accepted, rejected = ingest.split_rejected(raw, required)
-        ws.save(accepted, f"bronze/{spec.name}")
-        ws.save(rejected.withColumn("ledger", F.lit(spec.name)), f"quarantine/{spec.name}")
-        counts.append(ingest.load_counts(spec.name, raw, required))
+        bronze = ws.save(accepted, f"bronze/{spec.name}")
+        # Missing fields show in the files' statistics, so this skips all parts without any.
+        quarantine = ws.save(rejected.withColumn("ledger", F.lit(spec.name)), f"quarantine/{spec.name}")
+        counts.append(ingest.load_counts(spec.name, bronze, quarantine))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

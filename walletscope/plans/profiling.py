@@ -97,7 +97,7 @@ def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
 def approx_country_reach(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct inbound countries per client and fiscal year."""
     ws = Workspace.for_root(spark, root)
-    return flows.approx_country_reach(ws.silver["fx_payments"], ws.windows)
+    return flows.approx_country_reach(ws.inputs.fx_payments, ws.windows)
 
 
 def profile_ledgers(spark: SparkSession, root: str) -> DataFrame:
@@ -110,14 +110,15 @@ def profile_ledgers(spark: SparkSession, root: str) -> DataFrame:
     parts = []
 
     def add(df: DataFrame, check: str, item_cols, value_cols):
-        item = F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in item_cols]) if item_cols else F.lit("")
-        for v in value_cols:
-            parts.append(df.select(
-                F.col("ledger") if "ledger" in df.columns else F.lit("payment_legs").alias("ledger"),
-                F.lit(check).alias("check"),
-                F.concat_ws(".", item, F.lit(v)).alias("item") if item_cols else F.lit(v).alias("item"),
-                F.col(v).cast("string").alias("value"),
-            ))
+        """One row per value of each profile row; the profile itself is computed once."""
+        about = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in item_cols]
+        values = F.array(*[
+            F.struct(F.concat_ws(".", *([F.concat_ws(":", *about)] if about else []), F.lit(v)).alias("item"),
+                     F.col(v).cast("string").alias("value"))
+            for v in value_cols
+        ])
+        ledger = F.col("ledger") if "ledger" in df.columns else F.lit("payment_legs").alias("ledger")
+        parts.append(df.select(ledger, F.lit(check).alias("check"), F.inline(values)))
 
     add(profile_columns(spark, root), "columns", ["column_name"], ["data_type", "null_count", "null_pct"])
     add(profile_dates(spark, root), "dates", [], ["rows", "min_date", "max_date", "outside_window"])
