@@ -26,6 +26,8 @@ def _start(stream: DataFrame, use: Callable[[DataFrame, int], None], checkpoint_
     """Start a query that hands every batch's new rows and number to ``use``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Streams turn this off in their own session for the sake of operator state, which these have none of.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         use(take_new(batch, batch_id, f"{checkpoint_dir}/rows"), batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint_dir}/progress")
