@@ -155,6 +155,29 @@ def test_no_item_within_the_limit_is_lost(share):
         assert (i, fewest) in {(leak["item_id"], leak["edits"]) for leak in found}
 
 
+def test_short_and_unspaced_items_are_found():
+    chinese = "一個沒有空格的長句子也必須在文件中被找到因為它是測試題目"  # made up for the test
+    items = ["which river crosses seven european capitals", chinese, "too short to search", "一二三四五"]
+    finder = decontamination.LeakFinder(list(enumerate(items)), 0.2, 8)
+    texts = [
+        f"{prose(30)} Which river crosses seven European capitals? {prose(30)}",
+        f"{prose(30)} which river crosses six european capitals {prose(30)}",  # short items allow no edit
+        f"前面的文字{chinese[:9]}{chinese[10:]}後面的文字",
+        f"{items[2]} {items[3]}", None, "",
+    ]
+    assert [[(x["item_id"], x["edits"]) for x in found] for found in finder.find(texts)] == [[(0, 0)], [], [(1, 1)], [], [], []]
+    short = decontamination.LeakFinder([(7, items[0])], 0.2, 8)  # no item is long enough for the walks
+    assert [x["item_id"] for x in short.find(texts[:1])[0]] == [7]
+
+
+def test_words_split_as_by_pattern():
+    words = decontamination.Embedding().words
+    for text in ("東京 tower", "a東b京c", "東京", "、x。", "ü é漢字kana かな!", "plain words only"):
+        spaced = re.sub("([\u3000-\u9fff])", r" \1 ", text)
+        assert words(text.encode()).tolist() == words(spaced.encode()).tolist()
+        assert len(words(text.encode())) == len(re.findall(r"[\u3000-\u9fff]|[^\W\u3000-\u9fff]+", text))
+
+
 def test_passage_edits_is_the_edit_distance():
     for _ in range(100):
         item, region = (np.array(random.choices(range(4), k=random.randint(1, 9)), np.uint64) for _ in range(2))
@@ -251,4 +274,6 @@ def test_other_columns_and_repeated_rows_pass_through(spark):
     docs = spark.createDataFrame([(1, prose(30), 5, 1.5), (1, prose(30), 6, None), (None, "x", 7, 0.1)], "doc_id long, text string, owner_id int, toxicity_score double")
     for kept in (lines.without_repeated_lines(docs), simhash.keep_one_per_group(docs)):
         assert kept.columns == docs.columns
+    counted = lines.without_repeated_lines(docs.withColumnRenamed("owner_id", "line_counts"))
+    assert sorted(r.line_counts for r in counted.collect()) == [5, 6, 7]
     assert lines.without_repeated_lines(docs).count() == 3 and simhash.keep_one_per_group(docs).count() == 2

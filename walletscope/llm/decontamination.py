@@ -21,8 +21,11 @@ window, not with the window.
 An item is found if at most ``max_edits`` (a share of its words) insertions,
 deletions or substitutions turn it into some passage of the document.
 
+Chinese and Japanese are written without spaces, so each of their characters counts as a word.
+
 Defined cases: null and empty texts hold nothing; items under ``min_words`` words
-are too short to be told from ordinary prose and are not searched; items that
+are searched word for word, without edits; those under ``SHORTEST_WORDS`` words or ``SHORTEST_BYTES``
+bytes are too short to be told from ordinary prose and are not searched; items that
 repeat are reported each under its ``item_id``; empty tables give empty results.
 Only ``doc_id``/``text`` and ``item_id``/``text`` are read.
 """
@@ -48,6 +51,9 @@ HASHES_PER_WALK = 3
 SAMPLED_STEPS = 3
 #: Words of the longest runs looked up; few lengths keep the passes over a text few.
 LONGEST_RUN = 8
+#: Shorter items are not searched.
+SHORTEST_WORDS = 5
+SHORTEST_BYTES = 24
 #: Bytes of text hashed and words embedded at once, which bounds memory.
 CHUNK = 1 << 20
 PIECE = 1 << 17
@@ -59,14 +65,23 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # Letters, digits and all parts of characters beyond ASCII belong to words.
 IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+# First bytes of the three-byte characters U+3000 to U+9FFF, which are words of their own.
+OWN_WORD = np.array([0xE3 <= b <= 0xE9 for b in range(256)])
 
 
 def _word_hashes(raw: np.ndarray) -> np.ndarray:
     """A hash of the first and last eight bytes and the length of every word."""
     padded = np.concatenate((np.zeros(8, np.uint8), raw, np.zeros(8, np.uint8)))
     inside = IN_WORD[padded]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
+    single = OWN_WORD[padded]
+    if single.any():
+        cut = single.copy()
+        cut[3:] |= single[:-3]
+        starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut[1:])) + 1
+        ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut[1:])) + 1
+    else:
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
     eight = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))  # the eight bytes from every place on
     lengths = ends - starts
     head = eight[starts] & LOW_BYTES[np.minimum(lengths, 8)]
@@ -158,11 +173,16 @@ class LeakFinder:
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float, min_words: int):
         self.embedding = Embedding()
-        self.items, self.max_edits = [], max_edits
+        self.items: list[tuple[int, np.ndarray, set[int], int]] = []  # id, words, distinct words, most edits
         entries: dict = defaultdict(list)
         for item_id, text in items:
-            words = self.embedding.words((text or "").lower().encode("utf-8"))
+            encoded = (text or "").lower().encode("utf-8")
+            words = self.embedding.words(encoded)
             if len(words) < max(min_words, WINDOWS[0]):
+                if len(words) >= SHORTEST_WORDS and len(encoded) >= SHORTEST_BYTES:
+                    length = min(len(words), LONGEST_RUN)
+                    entries[length].append((int(run_hashes(words, length)[0]), len(self.items), 0))
+                    self.items.append((item_id, words, set(words.tolist()), 0))
                 continue
             size = max(w for w in WINDOWS if w <= len(words))
             padded = np.concatenate((words, np.zeros(1, np.uint64)))
@@ -174,10 +194,10 @@ class LeakFinder:
             values = run_hashes(words, length)
             for offset in (i * len(words) // runs for i in range(runs)):
                 entries[length].append((int(values[offset]), len(self.items), offset))
-            self.items.append((item_id, words, set(words.tolist())))
+            self.items.append((item_id, words, set(words.tolist()), int(max_edits * len(words))))
         self.runs = sorted(key for key in entries if isinstance(key, int))
         self.sizes = sorted({key[1] for key in entries if isinstance(key, tuple)})
-        self.overlap = 2 * max((len(words) for _, words, _ in self.items), default=0) + 2 * WINDOWS[-1]
+        self.overlap = 2 * max((len(words) for _, words, *_ in self.items), default=0) + 2 * WINDOWS[-1]
         self.tables = {}
         for key, found in entries.items():
             found.sort()
@@ -213,7 +233,7 @@ class LeakFinder:
         bounds = np.concatenate(([0], np.cumsum([len(x[2]) for x in batch])))
         candidates = set()
         runs = ((length, run_hashes(words, length)) for length in self.runs)
-        for key, values in chain(self.embedding.hashes(words, self.sizes), runs):
+        for key, values in chain(self.embedding.hashes(words, self.sizes) if self.sizes else (), runs):
             seen, hashes, found = self.tables[key]
             at = np.flatnonzero(seen[values >> np.uint64(44)])
             low, high = np.searchsorted(hashes, values[at], "left"), np.searchsorted(hashes, values[at], "right")
@@ -225,8 +245,7 @@ class LeakFinder:
             if piece == len(batch):
                 continue  # the padding
             doc, ahead, _ = batch[piece]
-            _, wanted, distinct = self.items[item]
-            slack = int(self.max_edits * len(wanted))
+            _, wanted, distinct, slack = self.items[item]
             begin = start - offset
             region = words[max(int(bounds[piece]), begin - slack) : min(int(bounds[piece + 1]), begin + len(wanted) + slack)]
             known = best.get((doc, item), (slack + 1, 0))[0]

@@ -207,8 +207,8 @@ class LineIndex:
 
         return self.references.where(passes("key", _shard(F.col("key"), self.shards)))
 
-    def drop_lines(self, docs: DataFrame) -> DataFrame:
-        """``docs`` without repeated lines, plus a column ``line_counts`` (``total``, ``dropped``)."""
+    def drop_lines(self, docs: DataFrame, counts: str = "line_counts") -> DataFrame:
+        """``docs`` without repeated lines, plus a column ``counts`` (``total``, ``dropped``) in place of any of that name."""
         hits = self.maybe_repeated().join(self.repeated, "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         owner, gone = free_name(docs, "owner_id"), free_name(docs, "gone_keys")
         by_doc = hits.groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("key").alias(gone))
@@ -229,13 +229,13 @@ class LineIndex:
 
         result = free_name(docs, "kept_text")
         joined = docs.join(by_doc, docs.doc_id.eqNullSafe(F.col(owner)), "left").withColumn(result, kept("text", gone))
-        columns = [F.col(f"{result}.text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "line_counts"]
-        return joined.select(*columns, F.struct(f"{result}.total", f"{result}.dropped").alias("line_counts"))
+        columns = [F.col(f"{result}.text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c.lower() != counts.lower()]
+        return joined.select(*columns, F.struct(f"{result}.total", f"{result}.dropped").alias(counts))
 
 
 def without_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
     """``docs`` with repeated lines removed from ``text``; other columns as they were."""
-    return LineIndex.build(docs, min_docs, min_chars).drop_lines(docs).select(*docs.columns)
+    return LineIndex.build(docs, min_docs, min_chars).drop_lines(docs, free_name(docs, "line_counts")).select(*docs.columns)
 
 
 def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:
