@@ -49,6 +49,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert kept == set(root)
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_table_of_the_near_duplicate_search_is_broadcast(spark):
+    nodes = spark.createDataFrame([(1, 0), (2, 3), (3, -1)], "id long, bits long")
+    pairs = simhash.close_pairs(nodes, 2, 2)
+    assert [tuple(r) for r in pairs.distinct().collect()] == [(1, 2)]
+    for df in (pairs, simhash.near_duplicates(frame(spark, ["one two three four", "one two three four", "five"]))):
+        assert "SortMergeJoin" in plan(df) and "Broadcast" not in plan(df)
+
+
 def test_repeated_lines_go_and_come_back(spark):
     shared = "This line is long enough to count as a shared one"
     texts = [f"own {i}\n  {shared.upper()} \n{shared}" for i in range(5)] + ODD

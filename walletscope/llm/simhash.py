@@ -13,6 +13,10 @@ have one of these segment values, and the full distance is verified.
 Copies cost nothing extra: equal fingerprints collapse into one node before
 the search, and only groups of distinct fingerprints are connected.
 
+Both sides of every join grow with the documents, and stored tables are much smaller
+on disk than in memory. So all joins ask for a shuffle (``merge``): no table
+is sent whole to the driver and the executors.
+
 Defined cases: a null or empty text has no words and fingerprint zero, and is
 linked like any other; rows that repeat a ``doc_id`` are documents of their own
 with the same id; a row without ``doc_id`` takes part in no link; an empty
@@ -92,7 +96,7 @@ def close_pairs(nodes: DataFrame, max_distance: int, segments: int) -> DataFrame
         entries = nodes.select(part.alias("key"), F.col("id").alias("b"), F.col("bits").alias("other"))
         probes = nodes.select("id", "bits", F.explode(F.array(*[part.bitwiseXOR(F.lit(m)) for m in masks])).alias("key"))
         near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= max_distance
-        found.append(probes.join(entries, "key").where((F.col("id") < F.col("b")) & near).select(F.col("id").alias("a"), "b"))
+        found.append(probes.join(entries.hint("merge"), "key").where((F.col("id") < F.col("b")) & near).select(F.col("id").alias("a"), "b"))
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
@@ -109,10 +113,10 @@ def connected(pairs: DataFrame) -> DataFrame:
     both = stored(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
     labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "labels")
     while True:
-        heard = both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("root").alias("heard"))
-        lower = labels.join(heard, labels.id == heard.a, "left").select("id", F.col("root").alias("was"), F.least("root", "heard").alias("root"))
+        heard = both.join(labels.hint("merge"), both.b == labels.id).groupBy("a").agg(F.min("root").alias("heard"))
+        lower = labels.join(heard.hint("merge"), labels.id == heard.a, "left").select("id", F.col("root").alias("was"), F.least("root", "heard").alias("root"))
         jump = labels.select(F.col("id").alias("root"), F.col("root").alias("next"))
-        step = stored(lower.join(jump, "root", "left").select("id", "was", F.least("root", "next").alias("root")), "labels")
+        step = stored(lower.join(jump.hint("merge"), "root", "left").select("id", "was", F.least("root", "next").alias("root")), "labels")
         labels = step.select("id", "root")
         if step.where("root < was").isEmpty():
             return labels
@@ -123,8 +127,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, se
     prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("bits")), "fingerprints")
     nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("id")), "fingerprint-nodes")
     roots = connected(close_pairs(nodes.where("id is not null"), max_distance, segments))
-    groups = nodes.join(roots, "id", "left").select("bits", F.coalesce("root", "id").alias("component_id"))
-    return prints.join(groups, "bits").select("doc_id", "bits", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+    groups = nodes.join(roots.hint("merge"), "id", "left").select("bits", F.coalesce("root", "id").alias("component_id"))
+    return prints.join(groups.hint("merge"), "bits").select("doc_id", "bits", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
