@@ -61,6 +61,13 @@ def test_no_table_of_the_near_duplicate_search_is_broadcast(spark):
         assert "SortMergeJoin" in plan(df) and "Broadcast" not in plan(df)
 
 
+def test_choosing_one_of_each_group_broadcasts_nothing(spark):
+    docs = frame(spark, ["one two three four", "one two three four", "five"])
+    kept = simhash.keep_one_per_group(docs.unionByName(docs.where("doc_id = 2")))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+    assert "SortMergeJoin" in plan(kept) and "Broadcast" not in plan(kept)
+
+
 def test_repeated_lines_go_and_come_back(spark):
     shared = "This line is long enough to count as a shared one"
     texts = [f"own {i}\n  {shared.upper()} \n{shared}" for i in range(5)] + ODD

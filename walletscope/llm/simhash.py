@@ -139,10 +139,10 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2)
     groups = near_duplicates(docs, shingle, max_distance)
     extra = free_name(docs, "extra_id")
     losers = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(extra)).distinct()
-    kept = docs.join(losers, docs.doc_id == F.col(extra), "left_anti")
+    kept = docs.join(losers.hint("merge"), docs.doc_id == F.col(extra), "left_anti")
     repeated = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(extra))
-    once = kept.join(repeated, kept.doc_id == F.col(extra), "left_anti")
-    return once.unionByName(kept.join(repeated, kept.doc_id == F.col(extra), "left_semi").dropDuplicates(["doc_id"]))
+    once = kept.join(repeated.hint("merge"), kept.doc_id == F.col(extra), "left_anti")
+    return once.unionByName(kept.join(repeated.hint("merge"), kept.doc_id == F.col(extra), "left_semi").dropDuplicates(["doc_id"]))
 
 
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:
