@@ -282,6 +282,15 @@ def test_base_spans_match_plain_patterns(spark):
             assert [(s.start, s.end) for s in row[kind]] == [m.span() for m in found]
 
 
+def test_the_span_model_learns_from_every_document(spark):
+    """Made-up addresses and numbers: few documents hold phone numbers, and they come last in hash order."""
+    ids = [r.id for r in spark.range(400).orderBy(F.xxhash64("id")).collect()]
+    hosts = " ".join(f"host 10.20.{i}.40, version {300 + i}.20.30.40;" for i in range(50))
+    phones = " ".join(f"call +27 82 555 {1000 + i};" for i in range(50))
+    docs = spark.createDataFrame([(i, phones if n >= 380 else hosts) for n, i in enumerate(ids)], "doc_id long, text string")
+    assert "phone" in personal_data.train(docs).thresholds
+
+
 @pytest.mark.parametrize("job", [
     lambda d: simhash.keep_one_per_group(d), lambda d: lines.without_repeated_lines(d), lambda d: repeats.without_repeats(d), lambda d: pieces.sampled_pieces(d),
 ])

@@ -10,8 +10,8 @@ and the words around them, and per kind a calibrated threshold selects spans.
 The trees learn from the texts themselves. Proposals that agree with a base span are
 positive examples, proposals that fail the checks of their kind negative ones;
 features leave out what the checks decide, so the trees can judge proposals that
-no check covers. Learning reads at most ``sample`` proposals; half of them
-fit the trees, the other half set for each kind the lowest threshold at which
+no check covers. Learning counts all proposals of all texts by their features; those of half of the documents
+fit the trees, those of the other half set for each kind the lowest threshold at which
 ``precision`` of the selected proposals is positive.
 
 Everything runs as column expressions, the trees included. Places count characters
@@ -153,8 +153,8 @@ class SpanModel:
         return self.probability(features) >= self.thresholds[kind] if kind in self.thresholds else F.lit(False)
 
 
-def train(docs: DataFrame, sample: int = 20_000, precision: float = 0.98, bins: int = 100) -> SpanModel:
-    """Fit trees and thresholds on proposals of ``docs``."""
+def train(docs: DataFrame, precision: float = 0.98, bins: int = 100) -> SpanModel:
+    """Fit trees and thresholds on all proposals of ``docs``."""
     text = F.col("text")
 
     def examples(base: Column) -> Column:
@@ -164,14 +164,16 @@ def train(docs: DataFrame, sample: int = 20_000, precision: float = 0.98, bins:
 
         return F.concat(*map(of, KINDS))
 
-    known = docs.select(F.xxhash64("doc_id").alias("order"), F.explode(with_base_spans(text, examples)).alias("p")).select("order", "p.*")
-    rows = stored(known.orderBy("order").limit(sample), "span-examples")
-    fit, rest = rows.where("order % 2 = 0"), rows.where("order % 2 <> 0")
+    known = docs.select((F.xxhash64("doc_id") % 2 == 0).alias("fits"), F.explode(with_base_spans(text, examples)).alias("p")).select("fits", "p.*")
+    # Spans of one format have equal features, so a row per format and its count stand for all of them.
+    formats = known.groupBy("fits", "kind", "features", "seen").agg(F.count("*").cast("double").alias("n"))
+    rows = stored(formats.orderBy("fits", "kind", "features", "seen"), "span-examples")
+    fit, rest = rows.where("fits"), rows.where("NOT fits")
     if fit.select("seen").distinct().count() < 2:
         return SpanModel([], [], {})
-    model = GBTClassifier(labelCol="seen", featuresCol="vector", maxIter=8, maxDepth=3, seed=1).fit(fit.select("seen", array_to_vector("features").alias("vector")))
+    model = GBTClassifier(labelCol="seen", featuresCol="vector", weightCol="n", maxIter=8, maxDepth=3, seed=1).fit(fit.select("seen", "n", array_to_vector("features").alias("vector")))
     fitted = SpanModel([t._java_obj.rootNode() for t in model.trees], list(model.treeWeights), {})
-    counts = rest.groupBy("kind", F.floor(fitted.probability(F.col("features")) * bins).alias("bin")).agg(F.sum("seen").alias("right"), F.count("*").alias("n")).collect()
+    counts = rest.groupBy("kind", F.floor(fitted.probability(F.col("features")) * bins).alias("bin")).agg(F.sum(F.col("seen") * F.col("n")).alias("right"), F.sum("n").alias("n")).collect()
     for kind in KINDS:
         right = n = 0
         for row in sorted((r for r in counts if r["kind"] == kind), key=lambda r: -r["bin"]):
