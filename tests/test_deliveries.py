@@ -18,3 +18,12 @@ def test_repeats_and_nulls_count(spark):
 def test_equal_deliveries_have_no_changes(spark):
     same = spark.createDataFrame([(MAY, "a", 5.0)] * 2, "date date, id string, zar double")
     assert ledger_changes(same, same, "zar").count() == 0
+
+
+def test_only_month_money_and_marks_are_shuffled(spark):
+    schema = "date date, id string, note string, zar double"
+    before, after = (spark.createDataFrame([(MAY, *texts, 5.0)], schema) for texts in ((None, "a"), ("a", None)))
+    changes = ledger_changes(before, after, "zar")
+    assert [tuple(r)[1:5] for r in changes.collect()] == [(1, 1, 1, 1)]
+    shuffles = [line for line in changes._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("note#" in line or "id#" in line.replace("plan_id", "") for line in shuffles)
