@@ -271,3 +271,12 @@ def test_rand_amount_formatting(spark):
     got = [r[0] for r in df.select(format_rand("v")).collect()]
     assert got == ["n/a", "R0.0m", "R-5.0m", "R381.8m", "R999.9m", "R1.0bn", "R3.5bn", "R-2.5bn", "R1000.0bn",
                    "R1.00 trillion", "R8.83 trillion"]
+
+
+def test_columns_left_out_still_tell_rows_apart(spark):
+    """Made-up rows: a text that moves to another column, or is NULL instead of empty, makes another row."""
+    rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (1, "", "a"), (1, "a", ""), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "n int, x string, memo string")
+    kept = cl.clean_silver(df, ["n"])
+    assert kept.columns == ["n"] and sorted(r.n or 0 for r in kept.collect()) == [0, 1, 1, 1, 1]
+    assert cl.normalize_ledger(df, ["n"]).count() == cl.normalize_ledger(df).count()
