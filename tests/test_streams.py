@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from walletscope.sources.schemas import SCHEMAS
-from walletscope.streaming import jobs, keyed_table
+from walletscope.streaming import arrivals, jobs, keyed_table
 from walletscope.streaming.arrivals import take_new
 from walletscope.streaming.sources import ledger_stream
 
@@ -51,6 +52,16 @@ def test_a_repeated_batch_takes_the_same_rows(spark, tmp_path):
     assert take_new(frames[1], 1, path).count() == 1 and take_new(frames[2], 2, path).count() == 2
 
 
+def test_a_larger_batch_takes_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "ROWS_PER_TASK", 100)
+    rows = [leg(n % 900, DAY) for n in range(1000)]
+    batch = spark.createDataFrame([tuple(r.values()) for r in rows], SCHEMAS["payment_legs"])
+    new = take_new(batch, 0, str(tmp_path / "rows"))
+    sizes = [r["count"] for r in new.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 900 and max(sizes) < 200
+    assert take_new(batch, 1, str(tmp_path / "rows")).count() == 0
+
+
 def test_daily_flows_count_on_time_rows_only(spark, tmp_path):
     landing = {name: str(tmp_path / name) for name in ("payment_legs", "fx_payments", "trade_instruments")}
     for name, folder in landing.items():
