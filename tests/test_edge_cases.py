@@ -280,3 +280,11 @@ def test_columns_left_out_still_tell_rows_apart(spark):
     kept = cl.clean_silver(df, ["n"])
     assert kept.columns == ["n"] and sorted(r.n or 0 for r in kept.collect()) == [0, 1, 1, 1, 1]
     assert cl.normalize_ledger(df, ["n"]).count() == cl.normalize_ledger(df).count()
+
+
+def test_repeats_are_dealt_out_before_they_are_grouped(spark):
+    """Grouping a whole file split first would hold all its rows in one task."""
+    df = spark.range(10).selectExpr("id % 5 n", "'memo' memo")
+    kept = cl.dedup_exact(df, ["n"])
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 5 and "Aggregate" not in plan.split("Exchange")[-1]
