@@ -112,6 +112,20 @@ def test_repeated_passages_match_all_windows(spark):
     assert got == brute_repeats(texts, 100)
 
 
+def test_a_phrase_with_many_surroundings_is_compared_by_blocks(spark, monkeypatch):
+    """Made-up texts around one phrase: blocks of windows that occurred before are not taken apart."""
+    rng, kept, store = random.Random(5), {}, repeats.stored
+    monkeypatch.setattr(repeats, "SHARD_CONTEXTS", 100)
+    monkeypatch.setattr(repeats, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    other = lambda n: "".join(rng.choices("abcdefgh \u00e9", k=n))
+    phrase = other(160)
+    texts = [other(rng.randrange(90)) + phrase[rng.randrange(9):] + other(rng.randrange(90)) for _ in range(150)]
+    got = {r.doc_id: bytes(r.cut.remaining) for r in repeats.without_repeats(frame(spark, texts)).collect()}
+    assert got == brute_repeats(texts, 100)
+    again = kept["common-windows"].join(kept["first-windows"], ["gram", "window"]).count()
+    assert 0 < again < 20 * len(texts)
+
+
 def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
     passage, other = prose(60), prose(60)
     rows = [(1, passage), (2, other), (2, f"{prose(9)} {passage}"), (2, other), (3, f"{passage} {other}"), (None, passage)]

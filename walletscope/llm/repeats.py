@@ -12,8 +12,9 @@ the windows whose anchor it is. Equal contexts need no comparison, as all but th
 first are repeated in full. The different contexts of an anchor go to one shard.
 
 An anchor with very many different contexts, such as a phrase that half of all
-documents hold, would outgrow a shard. Its windows are compared one by one
-instead, as rows that Spark deals out by their content.
+documents hold, would outgrow a shard. Its contexts are cut into blocks of a few
+windows instead, counted from the anchor, which are rows that Spark deals out by their content.
+A block that occurred before is repeated in full; only the windows of first blocks are compared one by one.
 
 A shard's suffixes are sorted by induction: suffixes are classified as larger or
 smaller than the next one, the leftmost-smaller substrings are sorted and named,
@@ -45,6 +46,8 @@ GRAM = 24
 SHARD_CONTEXTS = 10_000
 #: Share of a shard's contexts that one anchor may bring.
 ANCHOR_SHARE = 0.1
+#: Windows per block of a very common anchor's context.
+BLOCK = 8
 #: What tells documents apart; see ``text_version``.
 DOC = ["doc_id", "version"]
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -236,8 +239,37 @@ def text_version(docs: DataFrame) -> Column:
     return F.hash(F.coalesce("text", F.lit(""))) if repeated else F.lit(0)
 
 
+def _asked(wanted: DataFrame) -> DataFrame:
+    """Per document, the parts of its text that ``wanted`` (``gram``, document, ``start``, ``end``) names."""
+    return wanted.groupBy(DOC).agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
+
+
+def _later(parts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Document, ``start`` and ``end`` of the ``parts`` whose content has an earlier place in ``firsts``."""
+    place = F.struct(*DOC, "start", "end")
+    return parts.join(firsts.select("gram", "context", "first"), ["gram", "context"]).where(place != F.col("first")).select(*DOC, "start", "end")
+
+
+def block_bounds(raw: bytes, gram: int, start: int, end: int, length: int) -> list[int]:
+    """First windows of the blocks of the context from ``start`` to ``end``, and where its windows end."""
+    grams = _grams(np.frombuffer(raw[start:end], np.uint8), GRAM).view(np.int64)
+    place, stop = start + int(np.argmax(grams == gram)), end - length + 1
+    return [start, *range(start + 1 + (place - start - 1) % BLOCK, stop, BLOCK), stop]
+
+
 def _common_spans(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Repeated passages around the anchors ``wanted`` (``gram``, document, ``start``, ``end``), found window by window."""
+    """Repeated passages around the anchors ``wanted`` (``gram``, document, ``start``, ``end``), found by blocks and then by windows."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, version, text, asked in zip(batch["doc_id"], batch["version"], batch["text"], batch["asked"]):
+                raw = text.encode("utf-8")
+                for a in asked:
+                    bounds = block_bounds(raw, a["gram"], a["start"], a["end"], length)
+                    for start, end in zip(bounds, (b + length - 1 for b in bounds[1:])):
+                        rows.append((a["gram"], xxh3_64_intdigest(raw[start:end]) - (1 << 63), doc_id, version, start, end))
+            yield pd.DataFrame(rows, columns=["gram", "context", *DOC, "start", "end"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -258,13 +290,16 @@ def _common_spans(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame
                 spans.append(np.column_stack((np.full(len(begin), doc_id), np.full(len(begin), version), begin, end)))
             yield pd.DataFrame(np.concatenate(spans), columns=[*DOC, "start", "end"])
 
-    asked = wanted.groupBy(DOC).agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
-    windows = stored(texts.join(asked, DOC).mapInPandas(cut, "gram long, window long, doc_id long, version int, start long"), "common-windows")
+    blocks = texts.join(_asked(wanted), DOC).mapInPandas(split, "gram long, context long, doc_id long, version int, start long, end long")
+    blocks = stored(blocks, "common-blocks")
+    first_blocks = stored(blocks.groupBy("gram", "context").agg(F.min(F.struct(*DOC, "start", "end")).alias("first"), F.count("*").alias("n")), "first-blocks")
+    whole = _later(blocks, first_blocks.where("n > 1"))
+    windows = stored(texts.join(_asked(first_blocks.select("gram", "first.*")), DOC).mapInPandas(cut, "gram long, window long, doc_id long, version int, start long"), "common-windows")
     firsts = windows.groupBy("gram", "window").agg(F.min(F.struct(*DOC, "start")).alias("first"), F.count("*").alias("n"))
     firsts = stored(firsts.where("n > 1").drop("n"), "first-windows")
     again = windows.join(firsts, ["gram", "window"]).where(F.struct(*DOC, "start") > F.col("first"))
     starts = again.groupBy(DOC).agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    return starts.mapInPandas(unite, SPANS)
+    return whole.unionByName(starts.mapInPandas(unite, SPANS))
 
 
 def repeated_spans(docs: DataFrame, version: Column, length: int = 100) -> DataFrame:
@@ -293,8 +328,7 @@ def repeated_spans(docs: DataFrame, version: Column, length: int = 100) -> DataF
     shared = stored(anchors_seen.where("n > 1").select("gram", "differ"), "repeated-anchors")
     hits = stored(found.join(shared, "gram"), "shared-anchors")
     firsts = stored(hits.groupBy("gram", "context", "differ").agg(F.min(F.struct(*DOC, "start", "end")).alias("first")), "first-contexts")
-    copies = hits.join(firsts.select("gram", "context", "first"), ["gram", "context"]).where(F.struct(*DOC, "start", "end") != F.col("first"))
-    whole = copies.select(*DOC, "start", "end")
+    whole = _later(hits, firsts)
 
     wanted = firsts.where("differ").select("gram", "first.*")
     common = stored(wanted.groupBy("gram").count().where(F.col("count") > ANCHOR_SHARE * SHARD_CONTEXTS).select("gram"), "common-anchors")
@@ -322,8 +356,7 @@ def repeated_spans(docs: DataFrame, version: Column, length: int = 100) -> DataF
         shift = starts[owner] - bounds[owner]
         return pd.DataFrame({**{c: shard[c].to_numpy()[owner] for c in DOC}, "start": begin + shift, "end": end - 1 + length + shift})
 
-    asked = wanted.groupBy(DOC).agg(F.collect_list(F.struct("gram", "start", "end")).alias("asked"))
-    pieces = contexts.join(asked, DOC).mapInPandas(cut, "shard long, doc_id long, version int, start long, bytes binary")
+    pieces = contexts.join(_asked(wanted), DOC).mapInPandas(cut, "shard long, doc_id long, version int, start long, bytes binary")
     partly = pieces.groupBy("shard").applyInPandas(compare, SPANS)
     return whole.unionByName(partly)
 
