@@ -248,6 +248,25 @@ def test_pieces_are_lossless_and_reproducible(spark):
     assert all(got[i].piece_ids == ids.tolist() for i, ids in enumerate(again))
 
 
+def test_pieces_are_cut_and_checked_by_one_python_worker(spark):
+    cut = pieces.sampled_pieces(frame(spark, ["some text", None]))
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = cut.orderBy("doc_id").select(pieces.decode(F.col("piece_ids"), vocabulary).alias("text"))
+    assert [r.text for r in texts.collect()] == ["some text", ""]
+
+
+def test_lattices_of_many_new_words_are_built_in_portions(monkeypatch):
+    vocabulary = [b"", *(bytes([b]) for b in range(256)), b" ", b"a", b"b", b"ab", b" a"]
+    texts, sizes = [" ".join("ab" * (i % 20) + "c" * (i // 20) for i in range(300))], []
+    whole = pieces.PieceSampler(vocabulary, 1.0, 3).encode(texts, [1])
+    extend = pieces.PieceSampler._extend
+    monkeypatch.setattr(pieces.PieceSampler, "_extend", lambda self, units: sizes.append(len(units)) or extend(self, units))
+    monkeypatch.setattr(pieces, "NEW_WORDS", 7)
+    assert pieces.PieceSampler(vocabulary, 1.0, 3).encode(texts, [1])[0].tolist() == whole[0].tolist()
+    assert max(sizes) == 7
+
+
 def test_segmentations_are_drawn_by_likelihood():
     sampler = pieces.PieceSampler([b"", *(bytes([b]) for b in range(256)), b" ", b"a", b"b", b"ab", b" a"], 1.0, 3)
     weight = {i: float(sampler.weights[i]) for i in range(257, 262)}

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -42,6 +42,8 @@ UNITS = re.compile(rb" *[^ ]+| +")
 LONGEST_UNIT = 64
 #: Bytes of text that are segmented at once.
 CHUNK = 1 << 18
+#: Words whose lattices are built at once.
+NEW_WORDS = 1 << 12
 #: Bytes of word lattices that are kept for later texts.
 KEPT = 1 << 20
 #: Keeps products over long words within the range of floats: each byte counts that much.
@@ -192,8 +194,8 @@ class PieceSampler:
         units = [self._cut(part[2]) for part in parts]
         flat = [u for x in units for u in x]
         new = list({u for u in flat if u not in self.lattices.first})
-        if new:
-            self._extend(new)
+        for i in range(0, len(new), NEW_WORDS):
+            self._extend(new[i : i + NEW_WORDS])
         lattice = self.lattices
         first = np.fromiter(map(lattice.first.__getitem__, flat), np.int64, len(flat))
         sizes = np.fromiter(map(len, flat), np.int64, len(flat))
@@ -267,15 +269,24 @@ def _sampler(vocabulary: tuple[bytes, ...], flatness: float, seed: int) -> Piece
     return PieceSampler(list(vocabulary), flatness, seed)
 
 
+def _text(ids: Iterable[int], vocabulary: list[bytes]) -> str:
+    return b"".join(map(vocabulary.__getitem__, ids))[1:].decode("utf-8")
+
+
 def encode(text: Column, key: Column, vocabulary: list[bytes], flatness: float = 1.0, seed: int = 0) -> Column:
-    """Piece ids of a sampled segmentation of each text."""
+    """``piece_ids`` of a sampled segmentation of each text, and whether decoding them gives the text back (``lossless``).
+
+    Both are found in one pass, as a second one would keep another Python worker for every running task.
+    """
     long_text_batches()
 
-    @F.pandas_udf("array<int>")
-    def pieces(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("piece_ids array<int>, lossless boolean")
+    def pieces(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         sampler = _sampler(tuple(vocabulary), flatness, seed)
         for texts, keys in batches:
-            yield pd.Series(sampler.encode(list(texts), list(keys)))
+            found = sampler.encode(list(texts), list(keys))
+            lossless = [_text(ids.tolist(), vocabulary) == (text or "") for ids, text in zip(found, texts)]
+            yield pd.DataFrame({"piece_ids": found, "lossless": lossless})
 
     return pieces(text, key)
 
@@ -285,7 +296,7 @@ def decode(pieces: Column, vocabulary: list[bytes]) -> Column:
 
     @F.pandas_udf("string")
     def text(column: pd.Series) -> pd.Series:
-        return pd.Series([None if ids is None else b"".join(map(vocabulary.__getitem__, ids))[1:].decode("utf-8") for ids in column])
+        return pd.Series([None if ids is None else _text(ids, vocabulary) for ids in column])
 
     return text(pieces)
 
@@ -294,9 +305,8 @@ def sampled_pieces(docs: DataFrame, vocabulary_path: str | None = None) -> DataF
     """``doc_id``, ``piece_ids``, ``n_pieces`` and whether decoding gave the text back (a null text: the empty one)."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = read_vocabulary(path)
-    cut = docs.select("doc_id", "text", encode(F.col("text"), F.col("doc_id"), vocabulary).alias("piece_ids"))
-    lossless = decode(F.col("piece_ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return cut.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), lossless.alias("lossless"))
+    cut = docs.select("doc_id", encode(F.col("text"), F.col("doc_id"), vocabulary).alias("cut"))
+    return cut.select("doc_id", "cut.piece_ids", F.size("cut.piece_ids").cast("long").alias("n_pieces"), "cut.lossless")
 
 
 def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
