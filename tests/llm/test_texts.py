@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from walletscope.llm import decontamination, lines, personal_data, pieces, repeats, simhash, token_files, toxicity
+from walletscope.llm import decontamination, lines, personal_data, pieces, repeats, simhash, storage, token_files, toxicity
 
 SCHEMA = "doc_id long, text string"
 ODD = [None, "", " ", "\n\n", "a", "🎉 é x", "x" * 30_000, "one two three " * 900]
@@ -248,6 +248,19 @@ def test_pieces_are_lossless_and_reproducible(spark):
     assert all(got[i].piece_ids == ids.tolist() for i, ids in enumerate(again))
 
 
+def test_shuffle_files_go_when_a_table_is_stored(spark):
+    before = spark.conf.get(storage.SHUFFLE_CLEANUP)
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def count() -> int:
+        files = blocks.getAllFiles()
+        return sum(files.apply(i).getName().startswith("shuffle_") for i in range(files.size()))
+
+    held = count()
+    got = storage.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert count() <= held and got.count() == 7 and spark.conf.get(storage.SHUFFLE_CLEANUP) == before
+
+
 def test_pieces_are_cut_and_checked_by_one_python_worker(spark):
     cut = pieces.sampled_pieces(frame(spark, ["some text", None]))
     assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
