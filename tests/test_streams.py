@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from walletscope.sources.schemas import SCHEMAS
 from walletscope.streaming import arrivals, jobs, keyed_table
 from walletscope.streaming.arrivals import take_new
-from walletscope.streaming.sources import ledger_stream
+from walletscope.streaming.sources import SPLIT_BYTES, ledger_stream, small_splits
 
 DAY = dt.datetime(2026, 1, 10, 12)
 
@@ -62,6 +62,15 @@ def test_a_larger_batch_takes_more_tasks(spark, tmp_path, monkeypatch):
     assert take_new(batch, 1, str(tmp_path / "rows")).count() == 0
 
 
+def test_a_batch_of_many_files_is_read_in_small_splits(spark, tmp_path, monkeypatch):
+    landing, parts, before = str(tmp_path / "landing"), [], spark.conf.get(SPLIT_BYTES)
+    spark.range(4000).repartition(4).selectExpr("uuid() transaction_id", "timestamp'2026-01-10' loaded_at").write.parquet(landing)
+    monkeypatch.setattr(jobs, "take_new", lambda batch, *rest: parts.append(batch.rdd.getNumPartitions()) or take_new(batch, *rest))
+    with small_splits(spark, "20k"):
+        jobs.start_silver_legs(ledger_stream(spark, landing, "payment_legs"), str(tmp_path / "silver"), str(tmp_path / "progress")).awaitTermination()
+    assert parts[0] > 4 and spark.conf.get(SPLIT_BYTES) == before
+
+
 def test_daily_flows_count_on_time_rows_only(spark, tmp_path):
     landing = {name: str(tmp_path / name) for name in ("payment_legs", "fx_payments", "trade_instruments")}
     for name, folder in landing.items():
